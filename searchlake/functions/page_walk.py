@@ -1,0 +1,52 @@
+"""Exact sequential page scan, the task-side helper of ``landed_page_scan``.
+
+Used only for dates whose landed pages overlap, where the order-based window
+scan does not apply.  The module is pickled by value, so executors need no
+installed copy of the package to run it.
+"""
+
+import pandas as pd
+from pyspark import cloudpickle
+
+WALK_SCHEMA = ("fetch_id long, site_id long, data_date date, start_row long, row_limit int, "
+               "n long, chain_index long")
+
+_COLUMNS = ["fetch_id", "site_id", "data_date", "start_row", "row_limit", "n", "chain_index"]
+
+
+def walk_pages(batches):
+    """Read pages sorted by (site_id, data_date, start_row) as a sequential
+    reader would: from offset 0, the page at the expected offset, then the
+    expected offset moves by the rows returned; stop after a short page or
+    when the expected page is missing.  Pages starting inside the rows of
+    the previous read page are never requested and are skipped.
+
+    State is carried across Arrow batches, so a date of any size streams
+    through in constant memory.
+    """
+    key = None
+    expected = 0
+    index = 0
+    reading = True
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            k = (row.site_id, row.data_date)
+            if k != key:
+                key, expected, index, reading = k, 0, 0, True
+            if not reading or row.start_row < expected:
+                continue
+            if row.start_row != expected:
+                reading = False
+                continue
+            out.append((row.fetch_id, row.site_id, row.data_date, row.start_row,
+                        row.row_limit, row.n, index))
+            index += 1
+            if row.n < row.row_limit:
+                reading = False
+            else:
+                expected = row.start_row + row.n
+        yield pd.DataFrame(out, columns=_COLUMNS)
+
+
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["walk_pages"]))
