@@ -84,3 +84,54 @@ def first_ranked_sql(source: str) -> str:
 SELECT site_id, data_date, record_position, is_date_completed, updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY site_id, data_date ORDER BY {RANK_ORDER_SQL}) AS rn
   FROM ({source})) WHERE rn = 1"""
+
+# The start-of-run progress cleanup at threshold ``t``: purge, then prune.
+def cleaned_progress_sql(t: str) -> str:
+    purged = f"""SELECT * FROM progress_log
+                 WHERE NOT coalesce(updated_at < {t} AND record_position = 0, false)"""
+    return f"""
+SELECT * FROM ({purged}) p
+WHERE NOT coalesce(p.updated_at < {t}, false)
+   OR (p.data_date IS NOT NULL AND NOT EXISTS (
+         SELECT 1 FROM ({purged}) q
+         WHERE q.site_id = p.site_id AND q.data_date = p.data_date
+           AND q.updated_at < {t} AND q.updated_at > p.updated_at))"""
+
+
+def window_sql(as_of: str, days: str = "s.window_days") -> str:
+    """Per active site, the dates from as_of - lag - days + 1 to as_of - lag."""
+    return f"""
+SELECT s.site_id, CAST(d.d AS DATE) AS data_date
+FROM sites s, LATERAL (SELECT unnest(generate_series(
+    CAST({as_of} - s.lag_days - {days} + 1 AS TIMESTAMP),
+    CAST({as_of} - s.lag_days AS TIMESTAMP), INTERVAL 1 DAY)) AS d) d
+WHERE s.is_active AND {days} >= 1"""
+
+
+def kept_pages_sql(as_of: str, t: str, days: str = "s.window_days") -> str:
+    """Pages an ingest run reads: pending dates of the window after the
+    cleanup, scanned in read order and cut to each site's page budget."""
+    return f"""
+SELECT * FROM (
+  SELECT p.*, s.page_budget,
+         coalesce(count(*) FILTER (WHERE row_count > 0) OVER (
+           PARTITION BY p.site_id ORDER BY data_date DESC, start_row ASC
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS used
+  FROM ({SCAN_SQL}) p JOIN sites s ON s.site_id = p.site_id
+  WHERE (p.site_id, p.data_date) IN (
+    SELECT site_id, data_date FROM ({window_sql(as_of, days)}) w
+    WHERE NOT EXISTS (SELECT 1 FROM ({cleaned_progress_sql(t)}) c
+                      WHERE c.site_id = w.site_id AND c.data_date = w.data_date
+                        AND c.is_date_completed)))
+WHERE used < page_budget"""
+
+
+def ingest_facts_sql(as_of: str, now: str, t: str, days: str = "s.window_days") -> str:
+    """The fact rows an ingest run stores."""
+    return f"""
+SELECT n.site_id, n.data_date, n.url, n.query, sum(n.impressions) AS impressions,
+       sum(n.clicks) AS clicks, avg(n.position) AS avg_position, {now} AS insert_time_japan
+FROM ({NORMALIZED_SQL}) n
+JOIN ({kept_pages_sql(as_of, t, days)}) k
+  ON k.site_id = n.site_id AND k.data_date = n.data_date AND k.start_row = n.start_row
+GROUP BY n.site_id, n.data_date, n.url, n.query"""

@@ -25,13 +25,19 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 def create_fact_table(spark: SparkSession, table: str, rows: DataFrame | None = None) -> None:
     """Create a fact table partitioned by (data_date, site_id), optionally
-    filled with ``rows``; rows are sorted by url then query within each file."""
+    filled with ``rows``; rows are sorted by url then query within each file.
+
+    The table carries ``partitionOverwriteMode=dynamic``, so an overwriting
+    insert replaces only the partitions it writes.
+    """
     if rows is None:
         rows = spark.createDataFrame([], FACTS)
     (rows.select(*FACT_COLUMNS)
      .repartition(*FACT_PARTITIONS)
      .sortWithinPartitions(*FACT_PARTITIONS, "url", "query")
-     .write.format("parquet").partitionBy(*FACT_PARTITIONS).saveAsTable(table))
+     .write.format("parquet").partitionBy(*FACT_PARTITIONS)
+     .option("partitionOverwriteMode", "dynamic")
+     .saveAsTable(table))
 
 
 def create_progress_table(spark: SparkSession, table: str, rows: DataFrame | None = None) -> None:
@@ -53,16 +59,15 @@ def write_fact_partitions(spark: SparkSession, facts: DataFrame, table: str) ->
     with exactly the given rows; other partitions are untouched, and empty
     input writes nothing.  Rewriting the same input gives the same table.
 
-    Uses dynamic partition overwrite: only partitions present in the output
-    are replaced.  Rows are clustered by partition and sorted by url, query.
+    The table is created by ``create_fact_table`` with dynamic partition
+    overwrite, so only partitions present in the output are replaced.  Rows are clustered by partition and sorted by url, query.
     """
     cols = [c for c in spark.table(table).columns]
     (facts.select(*FACT_COLUMNS)
      .repartition(*FACT_PARTITIONS)
      .sortWithinPartitions(*FACT_PARTITIONS, "url", "query")
      .select(*cols)
-     .write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+     .write.insertInto(table, overwrite=True))
 
 
 def append_progress(spark: SparkSession, checkpoints: DataFrame, table: str, now) -> None:
