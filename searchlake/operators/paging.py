@@ -41,7 +41,13 @@ def landed_page_scan(landed: DataFrame, requested: DataFrame | None = None) -> D
     earlier page's rows go through an exact streaming walk over their sorted
     metadata instead; both branches read the same shuffle.
     """
-    meta = page_metadata(landed, requested).where("valid").drop("valid")
+    return scan_pages(page_metadata(landed, requested))
+
+
+def scan_pages(meta: DataFrame) -> DataFrame:
+    """``landed_page_scan`` over page metadata: one row per page with
+    fetch_id, site_id, data_date, start_row, row_limit, valid and n."""
+    meta = meta.where("valid").drop("valid")
     by_start = Window.partitionBy(*DATE_KEYS).orderBy("start_row")
     whole = Window.partitionBy(*DATE_KEYS)
     reach = F.max(F.col("start_row") + F.col("n")).over(
