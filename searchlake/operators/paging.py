@@ -24,7 +24,7 @@ def page_metadata(landed: DataFrame, requested: DataFrame | None = None) -> Data
     """Latest landing of each page of the requested dates, with its size."""
     if requested is not None:
         landed = landed.join(requested.select(*DATE_KEYS).distinct(), DATE_KEYS, "left_semi")
-    return page_sizes(latest_landed_pages(landed))
+    return page_sizes(latest_landed_pages(landed, ("row_limit", "body"), False))
 
 
 def landed_page_scan(landed: DataFrame, requested: DataFrame | None = None) -> DataFrame:

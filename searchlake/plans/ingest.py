@@ -71,7 +71,8 @@ def plan_run(spark: SparkSession, ws: Workspace, sites: DataFrame, landed: DataF
     skipped_t = ws.save(skipped, f"{run}_skipped")
 
     kept_pages = spark.table(pages)
-    bodies = (latest_landed_pages(landed.join(kept_pages.select(*KEYS).distinct(), KEYS, "left_semi"))
+    bodies = (latest_landed_pages(landed.join(kept_pages.select(*KEYS).distinct(), KEYS, "left_semi"),
+                                  ("body",), False)
               .join(kept_pages.select(*PAGE_KEYS, "fetch_id"), [*PAGE_KEYS, "fetch_id"], "left_semi")
               .select(*PAGE_KEYS, "body"))
     raw = decode_records(bodies)
@@ -171,7 +172,7 @@ def load_page(spark: SparkSession, landed: DataFrame, fact_table: str, site_id:
     page = landed.where((F.col("site_id") == F.lit(site_id))
                         & (F.col("data_date") == date_literal(data_date))
                         & (F.col("start_row") == F.lit(start_row)))
-    raw = decode_records(latest_landed_pages(page).select(*PAGE_KEYS, "body"))
+    raw = decode_records(latest_landed_pages(page, ("body",), False).select(*PAGE_KEYS, "body"))
     rows = aggregate.shape_fact_rows(aggregate.daily_search_aggregate(raw), now)
     rows.select(*spark.table(fact_table).columns).write.insertInto(fact_table)
     return rows

@@ -147,7 +147,7 @@ FROM ({NORMALIZED_SQL}) GROUP BY site_id, data_date, query, url"""
 def per_page_search_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate within each landed page, as stored page by page."""
     raw = landed_src.decode_records(
-        landed_src.latest_landed_pages(Tables(spark, tables_dir).landed_pages)
+        landed_src.latest_landed_pages(Tables(spark, tables_dir).landed_pages, ("body",), False)
         .select("site_id", "data_date", "start_row", "body"))
     return aggregate.per_page_search_aggregate(raw)
 

@@ -15,21 +15,22 @@ from searchlake import schemas
 PAGE_KEYS = ["site_id", "data_date", "start_row"]
 
 
-def latest_landed_pages(landed: DataFrame) -> DataFrame:
+def latest_landed_pages(landed: DataFrame, payload: tuple[str, ...] = ("row_limit", "body"),
+                        with_landings: bool = True) -> DataFrame:
     """One row per page: the landing with the latest ``fetched_at``, ties to
     the larger ``fetch_id``; ``landings`` counts the group's rows.
 
     Expressed as a max over a struct so the choice is combined map-side:
-    only each task's current winner per page crosses the shuffle.
+    only each task's current winner per page crosses the shuffle.  Only the
+    ``payload`` columns ride along, so the scan reads nothing else.
     """
-    best = F.max(F.struct("fetched_at", "fetch_id", "row_limit", "body")).alias("_b")
-    return (landed.groupBy(*PAGE_KEYS)
-            .agg(best, F.count(F.lit(1)).alias("landings"))
-            .select(F.col("_b.fetch_id").alias("fetch_id"), *PAGE_KEYS,
-                    F.col("_b.row_limit").alias("row_limit"),
-                    F.col("_b.body").alias("body"),
-                    F.col("_b.fetched_at").alias("fetched_at"),
-                    "landings"))
+    best = F.max(F.struct("fetched_at", "fetch_id", *payload)).alias("_b")
+    aggs = [best, F.count(F.lit(1)).alias("landings")] if with_landings else [best]
+    cols = [F.col("_b.fetch_id").alias("fetch_id"), *PAGE_KEYS,
+            *[F.col(f"_b.{c}").alias(c) for c in payload],
+            F.col("_b.fetched_at").alias("fetched_at")]
+    return (landed.groupBy(*PAGE_KEYS).agg(*aggs)
+            .select(*cols, *(["landings"] if with_landings else [])))
 
 
 def parse_body(body: Column) -> Column:
@@ -100,7 +101,7 @@ def decode_records(pages: DataFrame, observation: Observation | None = None) ->
 
 def decode_landed_pages(landed: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Raw records of the latest landing of every landed page."""
-    latest = latest_landed_pages(landed).select(*PAGE_KEYS, "body")
+    latest = latest_landed_pages(landed, ("body",), False).select(*PAGE_KEYS, "body")
     return decode_records(latest, observation).drop("start_row")
 
 
@@ -120,7 +121,7 @@ def quarantine_malformed_rows(landed: DataFrame) -> DataFrame:
     are read as maps so that a metric present as null is told apart from an
     absent one.
     """
-    latest = latest_landed_pages(landed)
+    latest = latest_landed_pages(landed, ("body",), False)
     valid = F.coalesce(parse_body(F.col("body")).isNotNull()
                        & parse_body(F.col("body"))[schemas.CORRUPT_FIELD].isNull(), F.lit(False))
     pages = latest.select("fetch_id", *PAGE_KEYS, "body", valid.alias("valid"))
