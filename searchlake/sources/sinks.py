@@ -47,10 +47,16 @@ def create_progress_table(spark: SparkSession, table: str, rows: DataFrame | Non
 
 
 def read_facts(spark: SparkSession, table: str) -> DataFrame:
+    """The fact table as it is now.  The table is refreshed first, because a
+    stream or another session may have written it since this session last
+    listed its files."""
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*FACT_COLUMNS)
 
 
 def read_progress(spark: SparkSession, table: str) -> DataFrame:
+    """The progress table as it is now (refreshed like ``read_facts``)."""
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*PROGRESS_COLUMNS)
 
 
