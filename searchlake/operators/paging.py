@@ -21,10 +21,15 @@ SCAN_COLUMNS = ["fetch_id", "site_id", "data_date", "start_row", "row_limit", "r
 
 
 def page_metadata(landed: DataFrame, requested: DataFrame | None = None) -> DataFrame:
-    """Latest landing of each page of the requested dates, with its size."""
+    """Latest landing of each page of the requested dates, with its size.
+
+    The result is hash-partitioned by (site_id, data_date): that shuffle is
+    the one the scan's windows need, and every later use of the metadata
+    reads it instead of parsing the bodies again.
+    """
     if requested is not None:
         landed = landed.join(requested.select(*DATE_KEYS).distinct(), DATE_KEYS, "left_semi")
-    return page_sizes(latest_landed_pages(landed, ("row_limit", "body"), False))
+    return page_sizes(latest_landed_pages(landed, ("row_limit", "body"), False)).repartition(*DATE_KEYS)
 
 
 def landed_page_scan(landed: DataFrame, requested: DataFrame | None = None) -> DataFrame:
@@ -39,7 +44,8 @@ def landed_page_scan(landed: DataFrame, requested: DataFrame | None = None) -> D
     page is read when every earlier page was read and full and it starts
     where the previous one ended.  Dates with a page starting inside an
     earlier page's rows go through an exact streaming walk over their sorted
-    metadata instead; both branches read the same shuffle.
+    metadata instead.  Both branches run on the windows' partitioning by
+    date, so each date's pages stay in one task, sorted by start_row.
     """
     return scan_pages(page_metadata(landed, requested))
 
@@ -71,7 +77,6 @@ def scan_pages(meta: DataFrame) -> DataFrame:
                        "complete"))
     walked = (staged.where("_irregular")
               .select("fetch_id", *DATE_KEYS, "start_row", "row_limit", "n")
-              .repartition(*DATE_KEYS)
               .sortWithinPartitions(*DATE_KEYS, "start_row")
               .mapInPandas(walk_pages, WALK_SCHEMA))
     ended = (walked.groupBy(*DATE_KEYS)
