@@ -1,5 +1,5 @@
-"""Building blocks of the DuckDB reference queries that the tests compare
-the Spark jobs against.  Each names what it computes; the queries
+"""Building blocks of the DuckDB queries that state what the jobs return;
+the tests compare the Spark jobs with them.  Each names what it computes; the queries
 themselves sit beside the jobs in ``reports``, ``ingest`` and
 ``maintenance``.  Tables are views named as the input tables.
 """

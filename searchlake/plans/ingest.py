@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from searchlake.functions.ranking import KEYS
 from searchlake.operators import aggregate, audit, dates, paging, progress
 from searchlake.plans.params import AS_OF_SQL, NOW_SQL, resolve
-from searchlake.plans.reference_sql import (NORMALIZED_SQL, cleaned_progress_sql, ingest_facts_sql,
+from searchlake.plans.expected_sql import (NORMALIZED_SQL, cleaned_progress_sql, ingest_facts_sql,
                                             kept_pages_sql,
                                             window_sql)
 from searchlake.sources import sinks
@@ -232,7 +232,7 @@ WHERE n.start_row = 0
 GROUP BY n.site_id, n.data_date, n.url, n.query"""
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {
         "daily_ingest": DAILY_INGEST_SQL,
         "initial_backfill_ingest": INITIAL_BACKFILL_INGEST_SQL,

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlake.functions.clock import cleanup_threshold
 from searchlake.operators import aggregate, migration, paging, progress
 from searchlake.operators.audit import compare_progress_counts as count_parity
-from searchlake.plans.params import AS_OF_SQL, NOW_SQL, resolve
-from searchlake.plans.reference_sql import SCAN_SQL, cleaned_progress_sql, first_ranked_sql
+from searchlake.plans.params import NOW_SQL, resolve
+from searchlake.plans.expected_sql import SCAN_SQL, cleaned_progress_sql, first_ranked_sql
 from searchlake.sources import sinks
 from searchlake.sources.landed import decode_landed_pages
 from searchlake.sources.tables import Tables, read_table
@@ -271,7 +271,7 @@ UNION ALL SELECT {_FACT_COLS} FROM new"""
 WRITE_FACT_PARTITIONS_SQL = _write_facts_sql()
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {
         "progress_cleanup": PROGRESS_CLEANUP_SQL,
         "purge_position_markers": PURGE_POSITION_MARKERS_SQL,

@@ -17,7 +17,7 @@ from searchlake.sources.tables import read_table
 
 RUN_HOUR = 9
 
-# The same defaults in SQL, for reference queries over the tables.
+# The same defaults in SQL, for the DuckDB queries the tests compare with.
 AS_OF_SQL = "(SELECT max(data_date) + 1 FROM landed_pages)"
 NOW_SQL = f"(SELECT CAST(max(data_date) + 1 AS TIMESTAMP) + INTERVAL {RUN_HOUR} HOUR FROM landed_pages)"
 

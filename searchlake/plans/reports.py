@@ -3,18 +3,16 @@
 Each function takes a SparkSession and the folder holding the input tables
 and returns a lazy DataFrame; parameters default to a replay of the most
 recent daily run (``searchlake.plans.params``).  Beside each job sits the
-DuckDB query stating what it returns, used by the tests as a reference.
+DuckDB query stating what it returns; the tests compare the two.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searchlake.functions.clock import cleanup_threshold
 from searchlake.operators import aggregate, audit, dates, paging, progress
 from searchlake.plans.params import AS_OF_SQL, AUDIT_DATES_SQL, NOW_SQL, audit_dates, resolve
-from searchlake.plans.reference_sql import (DECODED_SQL, LATEST_LANDED_SQL, NORMALIZED_SQL,
-                                            PAGE_SIZES_SQL, RANK_ORDER_SQL, SCAN_SQL,
-                                            VALID_BODY_SQL, first_ranked_sql)
+from searchlake.plans.expected_sql import (DECODED_SQL, LATEST_LANDED_SQL, NORMALIZED_SQL,
+                                           SCAN_SQL, VALID_BODY_SQL, first_ranked_sql)
 from searchlake.sources import landed as landed_src
 from searchlake.sources.tables import Tables
 
@@ -618,8 +616,8 @@ FROM l JOIN done ON done.site_id = l.site_id AND done.data_date = l.data_date
 WHERE l.f_us > epoch_us(timezone('Asia/Tokyo', done.completed_at))"""
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference queries of the jobs in this module, by job name."""
+def expected_sql() -> dict[str, str]:
+    """DuckDB queries stating what the jobs in this module return, by job name."""
     return {
         "latest_landed_pages": LATEST_LANDED_PAGES_SQL,
         "decode_landed_pages": DECODE_LANDED_PAGES_SQL,

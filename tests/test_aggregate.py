@@ -15,7 +15,7 @@ def page(spark, bodies):
                                  "site_id long, data_date date, start_row long, body string")
 
 
-REFERENCE_ROWS = (
+THREE_RECORDS = (
     '{"rows":[{"keys":["query1","%s/843?param=value1"],"clicks":10,"impressions":100,"position":1.5},'
     '{"keys":["query1","%s/843?param=value2"],"clicks":20,"impressions":200,"position":2.0},'
     '{"keys":["query2","%s/844"],"clicks":5,"impressions":50,"position":3.0}]}' % (U, U, U))
@@ -27,20 +27,20 @@ def result(df):
                   for r in df.collect())
 
 
-def test_reference_case(spark):
-    raw = decode_records(page(spark, [(0, REFERENCE_ROWS)]))
+def test_three_records_become_two(spark):
+    raw = decode_records(page(spark, [(0, THREE_RECORDS)]))
     assert result(daily_search_aggregate(raw)) == [
         ("query1", f"{U}/843", 30, 300, 1.75), ("query2", f"{U}/844", 5, 50, 3.0)]
 
 
 def test_missing_metrics_count_as_zero(spark):
-    raw = decode_records(page(spark, [(0, REFERENCE_ROWS), (3, EXTRA_ROW)]))
+    raw = decode_records(page(spark, [(0, THREE_RECORDS), (3, EXTRA_ROW)]))
     assert result(daily_search_aggregate(raw)) == [
         ("query1", f"{U}/843", 30, 307, round(3.5 / 3, 9)), ("query2", f"{U}/844", 5, 50, 3.0)]
 
 
 def test_per_page_keeps_page_boundaries(spark):
-    raw = decode_records(page(spark, [(0, REFERENCE_ROWS), (3, EXTRA_ROW)]))
+    raw = decode_records(page(spark, [(0, THREE_RECORDS), (3, EXTRA_ROW)]))
     per_page = per_page_search_aggregate(raw)
     got = sorted((r.page_start, r.query, r.url, r.clicks, r.impressions, r.avg_position)
                  for r in per_page.collect())
@@ -72,7 +72,7 @@ def test_null_keys_group_together(spark):
 
 
 def test_shape_stamps_tokyo_seconds(spark):
-    raw = decode_records(page(spark, [(0, REFERENCE_ROWS)]))
+    raw = decode_records(page(spark, [(0, THREE_RECORDS)]))
     now = dt.datetime(2024, 1, 2, 23, 30, 15, 987000, tzinfo=dt.timezone.utc)
     facts = shape_fact_rows(daily_search_aggregate(raw), now).collect()
     assert {r.insert_time_japan for r in facts} == {dt.datetime(2024, 1, 3, 8, 30, 15)}
