@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark import cloudpickle
 
 WALK_SCHEMA = ("fetch_id long, site_id long, data_date date, start_row long, row_limit int, "
-               "n long, chain_index long")
+               "n long, chain_index long, nonempty_before long")
 
-_COLUMNS = ["fetch_id", "site_id", "data_date", "start_row", "row_limit", "n", "chain_index"]
+_COLUMNS = ["fetch_id", "site_id", "data_date", "start_row", "row_limit", "n", "chain_index",
+            "nonempty_before"]
 
 
 def walk_pages(batches):
@@ -27,21 +28,23 @@ def walk_pages(batches):
     key = None
     expected = 0
     index = 0
+    nonempty = 0
     reading = True
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
             k = (row.site_id, row.data_date)
             if k != key:
-                key, expected, index, reading = k, 0, 0, True
+                key, expected, index, nonempty, reading = k, 0, 0, 0, True
             if not reading or row.start_row < expected:
                 continue
             if row.start_row != expected:
                 reading = False
                 continue
             out.append((row.fetch_id, row.site_id, row.data_date, row.start_row,
-                        row.row_limit, row.n, index))
+                        row.row_limit, row.n, index, nonempty))
             index += 1
+            nonempty += 1 if row.n > 0 else 0
             if row.n < row.row_limit:
                 reading = False
             else:

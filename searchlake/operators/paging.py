@@ -17,73 +17,134 @@ from searchlake.sources.landed import latest_landed_pages, page_sizes
 DATE_KEYS = ["site_id", "data_date"]
 
 SCAN_COLUMNS = ["fetch_id", "site_id", "data_date", "start_row", "row_limit", "row_count",
-                "chain_index", "complete"]
+                "chain_index", "nonempty_before", "complete"]
 
 
-def page_metadata(landed: DataFrame, requested: DataFrame | None = None) -> DataFrame:
-    """Latest landing of each page of the requested dates, with its size.
+# Offsets are cut into blocks of this many rows.  Every window runs within one
+# block, or over the blocks of one date, so no task ever holds a whole date.
+BLOCK_ROWS = 1 << 22
 
-    The result is hash-partitioned by (site_id, data_date): that shuffle is
-    the one the scan's windows need, and every later use of the metadata
-    reads it instead of parsing the bodies again.
+
+def page_metadata(landed: DataFrame, requested: DataFrame | None = None,
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Latest landing of each page of the requested dates, with its size
+    and its offset block, hash-partitioned by (site_id, data_date, block).
+
+    That one shuffle is the partitioning every window of the scan needs, so
+    the bodies are parsed once, and a large date is spread over its blocks.
     """
     if requested is not None:
         landed = landed.join(requested.select(*DATE_KEYS).distinct(), DATE_KEYS, "left_semi")
-    return page_sizes(latest_landed_pages(landed, ("row_limit", "body"), False)).repartition(*DATE_KEYS)
+    sizes = page_sizes(latest_landed_pages(landed, ("row_limit", "body"), False))
+    sizes = sizes.withColumn("_block", F.floor(F.col("start_row") / F.lit(block_rows)))
+    return sizes.repartition(*DATE_KEYS, "_block")
 
 
-def landed_page_scan(landed: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+def landed_page_scan(landed: DataFrame, requested: DataFrame | None = None,
+                     block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pages a sequential read of each requested date consumes.
 
     One row per read page: fetch_id, keys, row_limit, ``row_count`` (n),
-    ``chain_index`` (pages read before it) and ``complete`` (the read ended
-    on a short or empty page).
-
-    Dates whose pages never overlap, the normal case, are scanned with
-    window functions over one shuffle of page metadata: in start order a
-    page is read when every earlier page was read and full and it starts
-    where the previous one ended.  Dates with a page starting inside an
-    earlier page's rows go through an exact streaming walk over their sorted
-    metadata instead.  Both branches run on the windows' partitioning by
-    date, so each date's pages stay in one task, sorted by start_row.
+    ``chain_index`` (pages read before it), ``nonempty_before`` (non-empty
+    pages read before it) and ``complete`` (the read ended on a short or
+    empty page).
     """
-    return scan_pages(page_metadata(landed, requested))
+    return scan_pages(page_metadata(landed, requested, block_rows), block_rows)
 
 
-def scan_pages(meta: DataFrame) -> DataFrame:
+def scan_pages(meta: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``landed_page_scan`` over page metadata: one row per page with
-    fetch_id, site_id, data_date, start_row, row_limit, valid and n."""
-    meta = meta.where("valid").drop("valid")
-    by_start = Window.partitionBy(*DATE_KEYS).orderBy("start_row")
-    whole = Window.partitionBy(*DATE_KEYS)
-    reach = F.max(F.col("start_row") + F.col("n")).over(
-        by_start.rowsBetween(Window.unboundedPreceding, -1))
-    prev_end = F.lag(F.col("start_row") + F.col("n")).over(by_start)
-    prev_full = F.lag(F.col("n") >= F.col("row_limit")).over(by_start)
-    idx = F.row_number().over(by_start) - 1
-    link = F.when(idx == 0, F.col("start_row") == 0).otherwise(
-        (F.col("start_row") == prev_end) & prev_full)
-    broken = F.sum(F.when(link, 0).otherwise(1)).over(
-        by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = (meta.withColumn("_overlap", F.coalesce(F.col("start_row") < reach, F.lit(False)))
-              .withColumn("chain_index", idx.cast("long"))
-              .withColumn("_kept", broken == 0))
-    staged = (staged.withColumn("_irregular", F.max("_overlap").over(whole))
-              .withColumn("complete", F.coalesce(
-                  F.max(F.col("_kept") & (F.col("n") < F.col("row_limit"))).over(whole),
-                  F.lit(False))))
-    regular = (staged.where(~F.col("_irregular") & F.col("_kept"))
-               .select("fetch_id", *DATE_KEYS, "start_row", "row_limit", "n", "chain_index",
+    fetch_id, site_id, data_date, start_row, row_limit, valid and n.
+
+    Invalid pages count as missing.  When a date's pages do not overlap (the
+    normal case), the read is a prefix in start order: a page is read when
+    every earlier page was read and full and it starts where the previous
+    page ended, page 0 first.  So that no task holds a whole date, offsets
+    are cut into blocks of ``block_rows``:
+
+    * one window pass within each block gives each page its index, the
+      non-empty pages, greatest end and broken links before it;
+    * one row per block (count, first start, last page, flags) and a window
+      over a date's blocks give what precedes each block: pages, non-empty
+      pages, greatest end, whether the read already broke, and whether the
+      block's first page continues the previous block's last page;
+    * the block rows are joined back to their pages.
+
+    Dates where a page starts inside an earlier page's rows go through an
+    exact streaming walk over their sorted metadata instead.
+    """
+    block = ["site_id", "data_date", "_block"]
+    if "_block" not in meta.columns:
+        meta = meta.withColumn("_block", F.floor(F.col("start_row") / F.lit(block_rows)))
+    in_block = Window.partitionBy(*block).orderBy("start_row")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    m = (meta.where("valid").drop("valid")
+         .withColumn("_end", F.col("start_row") + F.col("n"))
+         .withColumn("_full", F.col("n") >= F.col("row_limit")))
+    first_in_block = F.lag("start_row").over(in_block).isNull()
+    local_bad = ~first_in_block & ~F.coalesce(
+        (F.lag("_end").over(in_block) == F.col("start_row")) & F.lag("_full").over(in_block),
+        F.lit(False))
+    m = (m.withColumn("_idx_in", F.row_number().over(in_block) - 1)
+         .withColumn("_nonempty_in", F.coalesce(F.count_if(F.col("n") > 0).over(before), F.lit(0)))
+         .withColumn("_reach_in", F.max("_end").over(before))
+         .withColumn("_local_bad", local_bad))
+    m = m.withColumn("_bad_upto_in", F.count_if("_local_bad").over(upto))
+
+    blocks = (m.groupBy(*block)
+              .agg(F.count(F.lit(1)).alias("_pages"),
+                   F.count_if(F.col("n") > 0).alias("_nonempty"),
+                   F.min("start_row").alias("_first_start"),
+                   F.max("_end").alias("_block_end"),
+                   F.max(F.struct("start_row", "_end", "_full")).alias("_last"),
+                   F.max("_local_bad").alias("_any_bad"),
+                   F.max(F.coalesce(F.col("start_row") < F.col("_reach_in"), F.lit(False)))
+                   .alias("_overlap_in"),
+                   F.max((F.col("n") < F.col("row_limit")) & (F.col("_bad_upto_in") == 0))
+                   .alias("_short_ok")))
+    by_block = Window.partitionBy(*DATE_KEYS).orderBy("_block")
+    prior = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole_date = Window.partitionBy(*DATE_KEYS)
+    prev_last = F.lag("_last").over(by_block)
+    blocks = (blocks
+              .withColumn("_first_linked", F.when(prev_last.isNull(), F.col("_first_start") == 0)
+                          .otherwise((prev_last["_end"] == F.col("_first_start"))
+                                     & prev_last["_full"]))
+              .withColumn("_pages_prev", F.coalesce(F.sum("_pages").over(prior), F.lit(0)))
+              .withColumn("_nonempty_prev", F.coalesce(F.sum("_nonempty").over(prior), F.lit(0)))
+              .withColumn("_reach_prev", F.max("_block_end").over(prior))
+              .withColumn("_overlap", F.col("_overlap_in")
+                          | F.coalesce(F.col("_first_start") < F.col("_reach_prev"), F.lit(False))))
+    blocks = (blocks
+              .withColumn("_block_bad", F.col("_any_bad") | ~F.col("_first_linked"))
+              .withColumn("_prior_bad", F.coalesce(F.max("_block_bad").over(prior), F.lit(False)))
+              .withColumn("_open", ~F.col("_prior_bad") & F.col("_first_linked")))
+    blocks = blocks.select(
+        *block, "_pages_prev", "_nonempty_prev", "_open",
+        F.max("_overlap").over(whole_date).alias("_irregular"),
+        F.coalesce(F.max(F.col("_open") & F.col("_short_ok")).over(whole_date), F.lit(False))
+        .alias("complete"))
+    m = m.join(blocks, block)
+
+    kept = F.col("_open") & (F.col("_bad_upto_in") == 0)
+    regular = (m.where(~F.col("_irregular") & kept)
+               .select("fetch_id", *DATE_KEYS, "start_row", "row_limit", "n",
+                       (F.col("_pages_prev") + F.col("_idx_in")).cast("long").alias("chain_index"),
+                       (F.col("_nonempty_prev") + F.col("_nonempty_in")).cast("long")
+                       .alias("nonempty_before"),
                        "complete"))
-    walked = (staged.where("_irregular")
+    walked = (m.where("_irregular")
               .select("fetch_id", *DATE_KEYS, "start_row", "row_limit", "n")
+              .repartition(*DATE_KEYS)
               .sortWithinPartitions(*DATE_KEYS, "start_row")
               .mapInPandas(walk_pages, WALK_SCHEMA))
     ended = (walked.groupBy(*DATE_KEYS)
              .agg(F.max(F.col("n") < F.col("row_limit")).alias("complete")))
     read = regular.unionByName(walked.join(ended, DATE_KEYS))
     return read.select("fetch_id", *DATE_KEYS, "start_row", "row_limit",
-                       F.col("n").alias("row_count"), "chain_index", "complete")
+                       F.col("n").alias("row_count"), "chain_index", "nonempty_before",
+                       "complete")
 
 
 def budgeted_pages(scan: DataFrame, sites: DataFrame) -> DataFrame:
@@ -91,23 +152,20 @@ def budgeted_pages(scan: DataFrame, sites: DataFrame) -> DataFrame:
 
     Pages are ordered per site by data_date descending, then start_row; a
     page is kept while fewer than ``page_budget`` earlier pages of the site
-    are non-empty.  The count is split in two: non-empty pages of newer
-    dates (a running sum over one row per date) plus non-empty pages earlier
-    in the same date, so no window spans a whole site's pages.
+    are non-empty.  That count is the scan's non-empty pages before the page
+    within its date plus the non-empty pages of the site's newer dates,
+    a running sum over one row per date; no window spans a date's pages.
     """
-    nonempty = F.when(F.col("row_count") > 0, 1).otherwise(0)
-    per_date = scan.groupBy(*DATE_KEYS).agg(F.sum(nonempty).alias("_pages"))
+    per_date = (scan.groupBy(*DATE_KEYS)
+                .agg(F.count_if(F.col("row_count") > 0).alias("_pages")))
     newer = F.sum("_pages").over(Window.partitionBy("site_id").orderBy(F.col("data_date").desc())
                                  .rowsBetween(Window.unboundedPreceding, -1))
     before_dates = per_date.select(*DATE_KEYS, F.coalesce(newer, F.lit(0)).alias("_newer"))
-    within = F.sum(nonempty).over(Window.partitionBy(*DATE_KEYS).orderBy("start_row")
-                                  .rowsBetween(Window.unboundedPreceding, -1))
     budget = sites.select("site_id", "page_budget")
-    return (scan.withColumn("_within", F.coalesce(within, F.lit(0)))
-            .join(before_dates, DATE_KEYS)
+    return (scan.join(before_dates, DATE_KEYS)
             .join(budget, "site_id")
-            .where(F.col("_newer") + F.col("_within") < F.col("page_budget"))
-            .drop("_newer", "_within", "page_budget"))
+            .where(F.col("_newer") + F.col("nonempty_before") < F.col("page_budget"))
+            .drop("_newer", "page_budget"))
 
 
 def page_checkpoints(scan: DataFrame) -> DataFrame:

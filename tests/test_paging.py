@@ -38,9 +38,11 @@ def test_checkpoints(spark):
                    (4, 0, 2, False), (4, 2, 3, True)]
 
 
-def test_budget(spark):
+@pytest.mark.parametrize("block_rows", [paging.BLOCK_ROWS, 1])
+def test_budget(spark, block_rows):
     sites = spark.createDataFrame([(SITE, 3)], "site_id long, page_budget int")
-    kept = paging.budgeted_pages(paging.landed_page_scan(landed(spark, PAGES)), sites)
+    scan = paging.landed_page_scan(landed(spark, PAGES), block_rows=block_rows)
+    kept = paging.budgeted_pages(scan, sites)
     assert sorted((r.data_date.day, r.start_row) for r in kept.collect()) == [(3, 0), (4, 0), (4, 2)]
 
 
@@ -63,34 +65,53 @@ def test_gaps_refetches_and_broken_bodies(spark):
 
 
 def sequential_read(pages):
-    """Brute-force reader over {start_row: (fetch_id, n, row_limit)} of one date."""
-    out, offset = [], 0
+    """Brute-force reader over {start_row: (fetch_id, n, row_limit)} of one date:
+    [(start_row, n, pages read before, non-empty pages read before)], completed."""
+    out, offset, nonempty = [], 0, 0
     while offset in pages:
         fetch_id, n, limit = pages[offset]
-        out.append((offset, n))
+        out.append((offset, n, len(out), nonempty))
+        nonempty += n > 0
         if n < limit:
             return out, True
         offset += n
     return out, False
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_overlapping_pages_match_sequential_read(spark, seed):
-    rnd = random.Random(seed)
+def random_dates(rnd, overlapping):
     rows, expected, fid = [], {}, 0
-    for day in range(1, 9):
-        starts = sorted(rnd.sample(range(0, 12), rnd.randint(1, 7)) + [0])
-        meta = {}
-        for s in set(starts):
+    for day in range(1, 13):
+        meta, offset = {}, 0
+        if overlapping:
+            starts = set(rnd.sample(range(0, 16), rnd.randint(1, 8)) + [0])
+        else:
+            starts = []
+            while offset < 24 and rnd.random() < 0.9:
+                starts.append(offset)
+                offset += rnd.choice([4, 4, 4, 3, 0, 6])
+        for s in sorted(set(starts)):
             fid += 1
-            n = rnd.choice([0, 1, 2, 3, 4, 4, 4])
+            nxt = [t for t in starts if t > s]
+            room = (min(nxt) - s) if (nxt and not overlapping) else 4
+            n = rnd.choice([0, 1, 2, 3, 4, 4, 4]) if overlapping else min(4, room)
             meta[s] = (fid, n, 4)
-            rows.append((fid, day, s, n))
+            rows.append((fid, day, s, n if rnd.random() > 0.05 else '{"rows":['))
+            if isinstance(rows[-1][3], str):
+                del meta[s]
         read, done = sequential_read(meta)
-        for s, n in read:
-            expected[(day, s)] = (n, done)
-    scan = paging.landed_page_scan(landed(spark, rows, row_limit=4))
-    got = {(r.data_date.day, r.start_row): (r.row_count, r.complete) for r in scan.collect()}
+        for s, n, idx, ne in read:
+            expected[(day, s)] = (n, idx, ne, done)
+    return rows, expected
+
+
+@pytest.mark.parametrize("overlapping", [False, True])
+@pytest.mark.parametrize("block_rows", [paging.BLOCK_ROWS, 3])
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_scan_matches_sequential_read(spark, seed, block_rows, overlapping):
+    rows, expected = random_dates(random.Random(seed), overlapping)
+    scan = paging.landed_page_scan(landed(spark, rows, row_limit=4), block_rows=block_rows)
+    got = {(r.data_date.day, r.start_row): (r.row_count, r.chain_index, r.nonempty_before,
+                                            r.complete) for r in scan.collect()}
     assert got == expected
 
 
