@@ -86,12 +86,19 @@ def purge_position_values(progress: DataFrame, threshold, positions=(0, 25000))
 def prune_progress_history(progress: DataFrame, threshold) -> DataFrame:
     """Among rows older than ``threshold``, keep those of a dated pair at the
     pair's greatest old ``updated_at`` (ties all stay, the flag plays no
-    part).  Rows that are not old, including null times, all stay."""
+    part).  Rows that are not old, including null times, all stay.
+
+    The greatest old time per pair is a partial aggregate joined back on the
+    pair, so a date with a very long history is combined map-side and a
+    skewed join is split by adaptive execution rather than held in one task.
+    """
     old = _old(threshold)
-    latest_old = F.max(F.when(old, F.col("updated_at"))).over(Window.partitionBy(*KEYS))
+    latest_old = (progress.where(old & F.col("data_date").isNotNull())
+                  .groupBy(*KEYS).agg(F.max("updated_at").alias("_latest_old")))
     keep = (~F.coalesce(old, F.lit(False))
-            | (F.col("data_date").isNotNull() & (F.col("updated_at") == latest_old)))
-    return progress.withColumn("_keep", keep).where("_keep").select(*progress.columns)
+            | (F.col("updated_at") == F.col("_latest_old")))
+    return (progress.join(latest_old, KEYS, "left")
+            .where(F.coalesce(keep, F.lit(False))).select(*progress.columns))
 
 
 def progress_cleanup(progress: DataFrame, now) -> DataFrame:
