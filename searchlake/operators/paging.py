@@ -176,3 +176,36 @@ def page_checkpoints(scan: DataFrame) -> DataFrame:
                        F.when(n == 0, F.lit(0).cast("long"))
                        .otherwise(F.col("start_row") + n).alias("record_position"),
                        ((n == 0) | (n < F.col("row_limit"))).alias("is_date_completed"))
+
+
+def page_gap_report(landed: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """Per landed (site_id, data_date) whose sequential read does not
+    complete: pages and rows read, the offset the next read must request,
+    and why the read stops there ('unparsable page' when a page landed at
+    that offset but its body is not a JSON object, else 'missing page').
+
+    This is the refetch list of the landed data: requesting ``next_offset``
+    for each row resumes every incomplete date exactly where it broke.
+    """
+    meta = page_metadata(landed, requested)
+    scan = scan_pages(meta)
+    dates = landed.select(*DATE_KEYS).distinct()
+    if requested is not None:
+        dates = dates.join(requested.select(*DATE_KEYS).distinct(), DATE_KEYS, "left_semi")
+    read = scan.groupBy(*DATE_KEYS).agg(
+        F.count(F.lit(1)).alias("read_pages"),
+        F.sum("row_count").alias("read_rows"),
+        F.max("complete").alias("_complete"),
+        F.max(F.col("start_row") + F.col("row_count")).alias("_end"))
+    landed_at = meta.select(*DATE_KEYS, F.col("start_row").alias("next_offset"),
+                            F.lit(True).alias("_landed"))
+    gaps = (dates.join(read, DATE_KEYS, "left")
+            .where(~F.coalesce("_complete", F.lit(False)))
+            .select(*DATE_KEYS,
+                    F.coalesce("read_pages", F.lit(0)).cast("long").alias("read_pages"),
+                    F.coalesce("read_rows", F.lit(0)).cast("long").alias("read_rows"),
+                    F.coalesce("_end", F.lit(0)).cast("long").alias("next_offset")))
+    return (gaps.join(landed_at, [*DATE_KEYS, "next_offset"], "left")
+            .select(*DATE_KEYS, "read_pages", "read_rows", "next_offset",
+                    F.when(F.col("_landed"), "unparsable page").otherwise("missing page")
+                    .alias("reason")))

@@ -12,7 +12,8 @@ from searchlake.functions.clock import cleanup_threshold
 from searchlake.operators import aggregate, audit, dates, paging, progress
 from searchlake.plans.params import AS_OF_SQL, AUDIT_DATES_SQL, NOW_SQL, audit_dates, resolve
 from searchlake.plans.expected_sql import (DECODED_SQL, LATEST_LANDED_SQL, NORMALIZED_SQL,
-                                           SCAN_SQL, VALID_BODY_SQL, first_ranked_sql)
+                                           PAGE_SIZES_SQL, SCAN_SQL, VALID_BODY_SQL,
+                                           first_ranked_sql)
 from searchlake.sources import landed as landed_src
 from searchlake.sources.tables import Tables
 
@@ -111,6 +112,26 @@ SELECT site_id, data_date, start_row,
 FROM ({SCAN_SQL})"""
 
 
+def page_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each incomplete landed date's page sequence breaks: the refetch list."""
+    return paging.page_gap_report(Tables(spark, tables_dir).landed_pages)
+
+
+PAGE_GAP_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT site_id, data_date FROM landed_pages),
+s AS (SELECT site_id, data_date, count(*) AS read_pages, sum(row_count) AS read_rows,
+             bool_or(complete) AS complete, max(start_row + row_count) AS e
+      FROM ({SCAN_SQL}) GROUP BY site_id, data_date),
+p AS ({PAGE_SIZES_SQL})
+SELECT d.site_id, d.data_date, coalesce(s.read_pages, 0) AS read_pages,
+       coalesce(s.read_rows, 0) AS read_rows, coalesce(s.e, 0) AS next_offset,
+       CASE WHEN EXISTS (SELECT 1 FROM p WHERE p.site_id = d.site_id AND p.data_date = d.data_date
+                         AND p.start_row = coalesce(s.e, 0)) THEN 'unparsable page'
+            ELSE 'missing page' END AS reason
+FROM d LEFT JOIN s ON s.site_id = d.site_id AND s.data_date = d.data_date
+WHERE NOT coalesce(s.complete, false)"""
+
+
 def budgeted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed page sequences cut to each site's page budget."""
     t = Tables(spark, tables_dir)
@@ -626,6 +647,7 @@ def expected_sql() -> dict[str, str]:
         "landed_page_scan": LANDED_PAGE_SCAN_SQL,
         "page_checkpoints": PAGE_CHECKPOINTS_SQL,
         "budgeted_pages": BUDGETED_PAGES_SQL,
+        "page_gap_report": PAGE_GAP_REPORT_SQL,
         "daily_search_aggregate": DAILY_SEARCH_AGGREGATE_SQL,
         "per_page_search_aggregate": PER_PAGE_SEARCH_AGGREGATE_SQL,
         "shape_fact_rows": SHAPE_FACT_ROWS_SQL,

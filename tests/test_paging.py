@@ -122,3 +122,12 @@ def test_scan_plan_keeps_bodies_out_of_windows(spark):
     windows = [line for line in plan.splitlines() if "Window " in line or "Window [" in line]
     assert windows and not any("body" in line for line in windows)
     assert scan.where(F.col("row_count") > 0).count() == 4
+
+
+def test_gap_report(spark):
+    pages = [(1, 5, 0, 2), (2, 5, 4, 2),            # page at 2 never landed
+             (3, 6, 0, '{"rows":[{"keys"'),          # first page cut off mid-text
+             (4, 7, 0, 2), (5, 7, 2, 1)]             # complete: not reported
+    got = sorted((r.data_date.day, r.read_pages, r.read_rows, r.next_offset, r.reason)
+                 for r in paging.page_gap_report(landed(spark, pages)).collect())
+    assert got == [(5, 1, 2, 2, "missing page"), (6, 0, 0, 0, "unparsable page")]
