@@ -241,3 +241,26 @@ def run_summary(checkpoints: DataFrame, skipped: DataFrame) -> DataFrame:
               .select("site_id", F.lit(None).cast("date").alias("data_date"), "records",
                       F.lit("total").alias("status")))
     return rows.select(*KEYS, "records", "status").unionByName(totals)
+
+
+def site_window_coverage(window: DataFrame, progress: DataFrame, landed_dates: DataFrame,
+                         scan: DataFrame) -> DataFrame:
+    """Per site, how the dates of ``window`` stand: completed in the progress
+    log; pending with a complete landed page sequence (ready to ingest);
+    pending with landed pages that do not complete; pending with nothing
+    landed.  One aggregate over the window dates tagged by three left joins
+    on one row per date."""
+    done = completed_pairs(progress).withColumn("_done", F.lit(True))
+    landed = landed_dates.select(*KEYS).distinct().withColumn("_landed", F.lit(True))
+    read = scan.groupBy(*KEYS).agg(F.max("complete").alias("_complete"))
+    tagged = (_pairs(window).join(done, KEYS, "left").join(landed, KEYS, "left")
+              .join(read, KEYS, "left"))
+    is_done = F.coalesce("_done", F.lit(False))
+    is_landed = F.coalesce("_landed", F.lit(False))
+    is_complete = F.coalesce("_complete", F.lit(False))
+    return (tagged.groupBy("site_id")
+            .agg(F.count(F.lit(1)).alias("dates"),
+                 F.count_if(is_done).alias("completed"),
+                 F.count_if(~is_done & is_landed & is_complete).alias("ready"),
+                 F.count_if(~is_done & is_landed & ~is_complete).alias("partial"),
+                 F.count_if(~is_done & ~is_landed).alias("not_landed")))

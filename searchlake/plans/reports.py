@@ -13,7 +13,7 @@ from searchlake.operators import aggregate, audit, dates, paging, progress
 from searchlake.plans.params import AS_OF_SQL, AUDIT_DATES_SQL, NOW_SQL, audit_dates, resolve
 from searchlake.plans.expected_sql import (DECODED_SQL, LATEST_LANDED_SQL, NORMALIZED_SQL,
                                            PAGE_SIZES_SQL, SCAN_SQL, VALID_BODY_SQL,
-                                           first_ranked_sql)
+                                           first_ranked_sql, window_sql)
 from searchlake.sources import landed as landed_src
 from searchlake.sources.tables import Tables
 
@@ -592,6 +592,38 @@ WHERE NOT EXISTS (SELECT 1 FROM progress_log p WHERE p.site_id = w.site_id
                   AND p.data_date = w.data_date AND p.is_date_completed)"""
 
 
+def site_window_coverage(spark: SparkSession, tables_dir: str, as_of=None,
+                         days: int = 30) -> DataFrame:
+    """Per active site, its last ``days`` window dates by state: completed,
+    ready to ingest, partially landed, not landed."""
+    t = Tables(spark, tables_dir)
+    as_of, _ = resolve(spark, tables_dir, as_of)
+    window = dates.trailing_date_window(t.sites, as_of, days)
+    landed = t.landed_pages
+    scan = paging.landed_page_scan(landed, window)
+    return audit.site_window_coverage(window, t.progress_log, landed.select("site_id", "data_date"),
+                                      scan)
+
+
+SITE_WINDOW_COVERAGE_SQL = f"""
+WITH w AS ({window_sql(AS_OF_SQL, "30")}),
+done AS (SELECT DISTINCT site_id, data_date FROM progress_log WHERE is_date_completed),
+landed AS (SELECT DISTINCT site_id, data_date FROM landed_pages),
+rd AS (SELECT site_id, data_date, bool_or(complete) AS complete FROM ({SCAN_SQL})
+       GROUP BY site_id, data_date),
+t AS (SELECT w.site_id, done.site_id IS NOT NULL AS is_done,
+             landed.site_id IS NOT NULL AS is_landed, coalesce(rd.complete, false) AS is_complete
+      FROM w
+      LEFT JOIN done ON done.site_id = w.site_id AND done.data_date = w.data_date
+      LEFT JOIN landed ON landed.site_id = w.site_id AND landed.data_date = w.data_date
+      LEFT JOIN rd ON rd.site_id = w.site_id AND rd.data_date = w.data_date)
+SELECT site_id, count(*) AS dates, count(*) FILTER (WHERE is_done) AS completed,
+       count(*) FILTER (WHERE NOT is_done AND is_landed AND is_complete) AS ready,
+       count(*) FILTER (WHERE NOT is_done AND is_landed AND NOT is_complete) AS partial,
+       count(*) FILTER (WHERE NOT is_done AND NOT is_landed) AS not_landed
+FROM t GROUP BY site_id"""
+
+
 def landed_progress_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landed in each date's page sequence against the logged position."""
     t = Tables(spark, tables_dir)
@@ -678,5 +710,6 @@ def expected_sql() -> dict[str, str]:
         "fact_freshness": FACT_FRESHNESS_SQL,
         "stale_dates_report": STALE_DATES_REPORT_SQL,
         "landed_progress_reconcile": LANDED_PROGRESS_RECONCILE_SQL,
+        "site_window_coverage": SITE_WINDOW_COVERAGE_SQL,
         "late_arrivals_after_completion": LATE_ARRIVALS_AFTER_COMPLETION_SQL,
     }
