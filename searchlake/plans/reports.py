@@ -43,8 +43,18 @@ FROM ({DECODED_SQL})"""
 
 
 def quarantine_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bodies and records the decoder would reject or misread, with reasons."""
-    return landed_src.quarantine_malformed_rows(Tables(spark, tables_dir).landed_pages)
+    """Bodies and records the decoder would reject or misread, with reasons.
+
+    The faults are written to a ``quarantine`` table and the decoded rows of
+    every landed page to a separate ``raw_rows`` table, both in a fresh
+    workspace; the quarantine table is returned.
+    """
+    from searchlake.sources.workspace import Workspace
+    landed = Tables(spark, tables_dir).landed_pages
+    ws = Workspace(spark, "quarantine")
+    faults = ws.save(landed_src.quarantine_malformed_rows(landed), "quarantine")
+    ws.save(landed_src.decode_landed_pages(landed), "raw_rows")
+    return spark.table(faults)
 
 
 QUARANTINE_MALFORMED_ROWS_SQL = f"""
