@@ -71,7 +71,9 @@ def scan_pages(meta: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     * the block rows are joined back to their pages.
 
     Dates where a page starts inside an earlier page's rows go through an
-    exact streaming walk over their sorted metadata instead.
+    exact streaming walk over their sorted metadata instead; that branch
+    reads the metadata shuffle directly and is dropped at run time when no
+    date overlaps.
     """
     block = ["site_id", "data_date", "_block"]
     if "_block" not in meta.columns:
@@ -134,7 +136,8 @@ def scan_pages(meta: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
                        (F.col("_nonempty_prev") + F.col("_nonempty_in")).cast("long")
                        .alias("nonempty_before"),
                        "complete"))
-    walked = (m.where("_irregular")
+    irregular = blocks.where("_irregular").select(*DATE_KEYS).distinct()
+    walked = (meta.where("valid").join(irregular, DATE_KEYS, "left_semi")
               .select("fetch_id", *DATE_KEYS, "start_row", "row_limit", "n")
               .repartition(*DATE_KEYS)
               .sortWithinPartitions(*DATE_KEYS, "start_row")
@@ -161,11 +164,11 @@ def budgeted_pages(scan: DataFrame, sites: DataFrame) -> DataFrame:
     newer = F.sum("_pages").over(Window.partitionBy("site_id").orderBy(F.col("data_date").desc())
                                  .rowsBetween(Window.unboundedPreceding, -1))
     before_dates = per_date.select(*DATE_KEYS, F.coalesce(newer, F.lit(0)).alias("_newer"))
-    budget = sites.select("site_id", "page_budget")
-    return (scan.join(before_dates, DATE_KEYS)
-            .join(budget, "site_id")
-            .where(F.col("_newer") + F.col("nonempty_before") < F.col("page_budget"))
-            .drop("_newer", "page_budget"))
+    allowance = (before_dates.join(sites.select("site_id", "page_budget"), "site_id")
+                 .select(*DATE_KEYS, (F.col("page_budget") - F.col("_newer")).alias("_left")))
+    return (scan.join(allowance, DATE_KEYS)
+            .where(F.col("nonempty_before") < F.col("_left"))
+            .drop("_left"))
 
 
 def page_checkpoints(scan: DataFrame) -> DataFrame:
