@@ -9,8 +9,8 @@ Each micro-batch, in ``foreachBatch``:
    that date's landed pages, so a date split over batches ends with the
    same rows as one batch;
 3. replaces those dates' fact partitions (idempotent);
-4. appends one progress checkpoint per page read for those dates, once per
-   batch id.
+4. appends one progress checkpoint per page read for those dates, exactly
+   once per batch id (see ``IngestStream``).
 
 No page budget applies and no state store is needed: the landed table is
 the state.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlake import schemas
+from searchlake.functions.clock import ntz_literal, tokyo_wall_clock
 from searchlake.functions.ranking import KEYS
 from searchlake.operators import aggregate, paging, progress
 from searchlake.sources import sinks
@@ -31,7 +32,15 @@ from searchlake.sources.workspace import Workspace
 
 
 class IngestStream:
-    """Tables and the batch function of one streaming ingest."""
+    """Tables and the batch function of one streaming ingest.
+
+    Every batch id gets one clock value, recorded before anything is
+    written, so a replayed batch stamps the same rows.  The batch's progress
+    rows are appended only when the log does not already hold exactly them;
+    a partial earlier append is rewritten away first.  Together with the
+    idempotent fact write this makes a restart at any point end in the same
+    tables as an uninterrupted run.
+    """
 
     def __init__(self, spark: SparkSession, ws: Workspace, fact_table: str, progress_table: str):
         self.spark = spark
@@ -47,26 +56,68 @@ class IngestStream:
             (spark.createDataFrame([], schemas.LANDED_PAGES)
              .write.format("parquet").saveAsTable(self.landed_table))
         if not sinks.table_exists(spark, self.batches_table):
-            spark.createDataFrame([], "batch_id long").write.format("parquet") \
-                .saveAsTable(self.batches_table)
+            (spark.createDataFrame([], "batch_id long, now timestamp_ntz, done boolean")
+             .write.format("parquet").saveAsTable(self.batches_table))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The stream runs in its own session; reading through it sees the
-        # tables as this batch's own writes left them.
-        spark = batch.sparkSession
+    def batch_clock(self, spark: SparkSession, batch_id: int) -> tuple[dt.datetime, bool]:
+        """The batch's recorded clock and whether its progress rows are in,
+        recording a new clock (later than every earlier one) on first sight."""
+        spark.catalog.refreshTable(self.batches_table)
+        seen = spark.table(self.batches_table)
+        mine = seen.where(F.col("batch_id") == batch_id).agg(
+            F.max("now").alias("now"), F.max(F.col("done").cast("int")).alias("done")).first()
+        if mine["now"] is not None:
+            return mine["now"], bool(mine["done"])
+        latest = seen.agg(F.max("now")).first()[0]
+        now = tokyo_wall_clock(dt.datetime.now(dt.timezone.utc))
+        if latest is not None and now <= latest:
+            now = latest + dt.timedelta(seconds=1)
+        self._record(spark, batch_id, now, False)
+        return now, False
+
+    def _record(self, spark: SparkSession, batch_id: int, now: dt.datetime, done: bool) -> None:
+        (spark.createDataFrame([(batch_id, now, done)], "batch_id long, now timestamp_ntz, done boolean")
+         .write.insertInto(self.batches_table))
+
+    def store(self, spark: SparkSession, batch: DataFrame, batch_id: int):
+        """Land the batch and replace the facts of its pending dates; returns
+        the pages of those dates and the batch clock."""
+        now, done = self.batch_clock(spark, batch_id)
         batch.select(*schemas.LANDED_PAGES.fieldNames()).write.insertInto(self.landed_table)
+        spark.catalog.refreshTable(self.landed_table)
         touched = (batch.select(*KEYS).distinct()
                    .join(spark.table(self.completed_table), KEYS, "left_anti"))
         pages = spark.table(self.landed_table).join(touched, KEYS, "left_semi")
-        now = dt.datetime.now(dt.timezone.utc)
         facts = aggregate.shape_fact_rows(
             aggregate.daily_search_aggregate(decode_landed_pages(pages)), now)
         sinks.write_fact_partitions(spark, facts, self.fact_table)
-        seen = spark.table(self.batches_table).where(F.col("batch_id") == batch_id).count() > 0
-        if not seen:
-            checkpoints = paging.page_checkpoints(paging.landed_page_scan(pages))
-            sinks.append_progress(spark, checkpoints, self.progress_table, now)
-            spark.createDataFrame([(batch_id,)], "batch_id long").write.insertInto(self.batches_table)
+        return pages, touched, now, done
+
+    def append_checkpoints(self, spark: SparkSession, pages: DataFrame, touched: DataFrame,
+                           now: dt.datetime) -> None:
+        """Append the batch's checkpoints unless the log already holds them."""
+        checkpoints = paging.page_checkpoints(paging.landed_page_scan(pages))
+        expected = checkpoints.count()
+        mine = F.col("updated_at") == ntz_literal(now)
+        log = sinks.read_progress(spark, self.progress_table)
+        present = log.join(touched, KEYS, "left_semi").where(mine).count()
+        if present == expected:
+            return
+        if present:
+            sinks.replace_table(spark, self.progress_table,
+                                log.join(touched.withColumn("_t", F.lit(True)), KEYS, "left")
+                                .where(~(F.coalesce("_t", F.lit(False)) & mine))
+                                .select(*log.columns))
+        sinks.append_progress(spark, checkpoints, self.progress_table, now)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The stream runs in its own session; reading through it sees the
+        # tables as this batch's own writes left them.
+        spark = batch.sparkSession
+        pages, touched, now, done = self.store(spark, batch, batch_id)
+        if not done:
+            self.append_checkpoints(spark, pages, touched, now)
+            self._record(spark, batch_id, now, True)
 
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, ws: Workspace, fact_table: str,

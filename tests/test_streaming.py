@@ -79,3 +79,43 @@ def test_page_checkpoint_stream_matches_batch(spark):
         spark.read.schema(LANDED_PAGES).parquet(source)))
     spark.catalog.refreshTable(table)
     assert sorted(spark.table(table).collect()) == sorted(batch.collect())
+
+
+def test_ingest_stream_batch_replayed_after_partial_progress(spark):
+    """A batch stopped after appending its progress rows but before marking
+    itself done is replayed with the same clock and adds nothing twice."""
+    from searchlake.streaming.ingest_stream import IngestStream
+    ws = Workspace(spark, "replay_test")
+    facts, log = ws.table("facts"), ws.table("log")
+    sinks.create_fact_table(spark, facts)
+    sinks.create_progress_table(spark, log)
+    job = IngestStream(spark, ws, facts, log)
+    batch = spark.createDataFrame(PAGES[0] + PAGES[1], LANDED_PAGES)
+    pages, touched, now, done = job.store(spark, batch, 0)
+    job.append_checkpoints(spark, pages, touched, now)      # stopped here
+    job.process(batch, 0)                                   # the replay
+    job.process(batch, 0)                                   # and once more
+    rows = sorted((r.data_date, r.record_position, r.is_date_completed, r.updated_at)
+                  for r in sinks.read_progress(spark, log).collect())
+    assert rows == [(D1, 2, False, now), (D1, 3, True, now), (D2, 0, True, now)]
+    stored = sorted((r.query, r.clicks) for r in sinks.read_facts(spark, facts).collect())
+    assert stored == [("a", 4), ("b", 2)]
+
+
+def test_ingest_stream_rewrites_a_partial_progress_append(spark):
+    from pyspark.sql import functions as F
+
+    from searchlake.streaming.ingest_stream import IngestStream
+    ws = Workspace(spark, "partial_test")
+    facts, log = ws.table("facts"), ws.table("log")
+    sinks.create_fact_table(spark, facts)
+    sinks.create_progress_table(spark, log)
+    job = IngestStream(spark, ws, facts, log)
+    batch = spark.createDataFrame(PAGES[0] + PAGES[1], LANDED_PAGES)
+    pages, touched, now, done = job.store(spark, batch, 7)
+    part = paging.page_checkpoints(paging.landed_page_scan(pages)).where(F.col("start_row") == 0)
+    sinks.append_progress(spark, part.limit(1), log, now)    # half-committed append
+    job.process(batch, 7)
+    rows = sorted((r.data_date, r.record_position, r.is_date_completed)
+                  for r in sinks.read_progress(spark, log).collect())
+    assert rows == [(D1, 2, False), (D1, 3, True), (D2, 0, True)]
