@@ -16,9 +16,6 @@ from searchlake.sources.landed import latest_landed_pages, page_sizes
 
 DATE_KEYS = ["site_id", "data_date"]
 
-SCAN_COLUMNS = ["fetch_id", "site_id", "data_date", "start_row", "row_limit", "row_count",
-                "chain_index", "nonempty_before", "complete"]
-
 
 # Offsets are cut into blocks of this many rows.  Every window runs within one
 # block, or over the blocks of one date, so no task ever holds a whole date.
