@@ -116,16 +116,18 @@ def backup_name(table: str, when=None) -> str:
 
 
 def swap_tables(spark: SparkSession, live: str, staged: str, when=None,
-                expected_rows: int | None = None) -> str:
-    """Promote ``staged`` to the name ``live``, keeping the old live table as
-    ``<live>_backup_<UTC yyyyMMddHHmmss>``.
-
-    The staged row count is checked first (against ``expected_rows`` when
-    given).  The live table is then moved to the backup name by a catalog
-    rename, which keeps its files and rows unchanged and costs no copy, and
-    the staged table is renamed into place.  Nothing is deleted, so a stop
-    at any point leaves every old row in the live table or in the backup.
-    Returns the backup table's name.
+                expected_rows: int | None = None, copy_backup: bool = True) -> str:
+    """Back up ``live`` as ``<live>_backup_<UTC yyyyMMddHHmmss>`` and promote
+    ``staged`` to the name ``live``.
+
+    Order: check the staged row count (against ``expected_rows`` when
+    given); copy the live table to the backup name and check the copy's row
+    count; rename the live table to ``<live>_previous_<stamp>``; rename the
+    staged table into place.  Nothing is deleted, and the live table is never
+    moved before its copy exists, so a stop at any point leaves every old row
+    in the live table or in the backup.  With ``copy_backup=False`` (for
+    tables too large to copy) the live table itself is renamed to the backup
+    name instead.  Returns the backup table's name.
     """
     backup = backup_name(live, when)
     staged_rows = spark.table(staged).count()
@@ -134,7 +136,15 @@ def swap_tables(spark: SparkSession, live: str, staged: str, when=None,
                            f"expected {expected_rows}")
     if table_exists(spark, backup):
         raise RuntimeError(f"backup table {backup} already exists")
-    _rename(spark, live, backup)
+    if copy_backup:
+        live_rows = spark.table(live).count()
+        spark.table(live).write.format("parquet").saveAsTable(backup)
+        copied = spark.table(backup).count()
+        if copied != live_rows:
+            raise RuntimeError(f"backup {backup} holds {copied} rows, {live} {live_rows}")
+        _rename(spark, live, f"{live}_previous_{utc_stamp()}")
+    else:
+        _rename(spark, live, backup)
     _rename(spark, staged, live)
     log.info("promoted %s to %s (%d rows); previous rows in %s", staged, live, staged_rows, backup)
     return backup
