@@ -23,6 +23,17 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def _clustered(facts: DataFrame) -> DataFrame:
+    """Rows range-partitioned and sorted by (data_date, site_id, url, query).
+
+    Range partitioning splits a large (data_date, site_id) partition over
+    several writers, each producing one sorted file of a disjoint url range,
+    so rows stay ordered by url then query within every date.
+    """
+    order = [*FACT_PARTITIONS, "url", "query"]
+    return facts.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def create_fact_table(spark: SparkSession, table: str, rows: DataFrame | None = None) -> None:
     """Create a fact table partitioned by (data_date, site_id), optionally
     filled with ``rows``; rows are sorted by url then query within each file.
@@ -32,9 +43,7 @@ def create_fact_table(spark: SparkSession, table: str, rows: DataFrame | None =
     """
     if rows is None:
         rows = spark.createDataFrame([], FACTS)
-    (rows.select(*FACT_COLUMNS)
-     .repartition(*FACT_PARTITIONS)
-     .sortWithinPartitions(*FACT_PARTITIONS, "url", "query")
+    (_clustered(rows.select(*FACT_COLUMNS))
      .write.format("parquet").partitionBy(*FACT_PARTITIONS)
      .option("partitionOverwriteMode", "dynamic")
      .saveAsTable(table))
@@ -66,12 +75,10 @@ def write_fact_partitions(spark: SparkSession, facts: DataFrame, table: str) ->
     input writes nothing.  Rewriting the same input gives the same table.
 
     The table is created by ``create_fact_table`` with dynamic partition
-    overwrite, so only partitions present in the output are replaced.  Rows are clustered by partition and sorted by url, query.
+    overwrite, so only partitions present in the output are replaced.
     """
     cols = [c for c in spark.table(table).columns]
-    (facts.select(*FACT_COLUMNS)
-     .repartition(*FACT_PARTITIONS)
-     .sortWithinPartitions(*FACT_PARTITIONS, "url", "query")
+    (_clustered(facts.select(*FACT_COLUMNS))
      .select(*cols)
      .write.insertInto(table, overwrite=True))
 
