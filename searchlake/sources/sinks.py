@@ -89,7 +89,7 @@ def append_progress(spark: SparkSession, checkpoints: DataFrame, table: str, now
     stamp = ntz_literal(tokyo_wall_clock(now))
     rows = checkpoints.select("site_id", "data_date", "record_position", "is_date_completed",
                               stamp.alias("updated_at"))
-    rows.coalesce(1).write.insertInto(table, overwrite=False)
+    rows.write.insertInto(table, overwrite=False)
 
 
 def _rename(spark: SparkSession, old: str, new: str) -> None:

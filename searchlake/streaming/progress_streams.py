@@ -6,11 +6,13 @@ ranking struct per (site_id, data_date), so a late row for an old date still
 updates that date and no watermark is needed.
 
 ``start_page_checkpoint_stream`` keeps the checkpoints implied by landed
-pages current: the state holds the latest landing's metadata per page (no
-bodies), and every batch rescans the page sequences from that state.
+pages current: a table holds the latest landing's metadata per page (no
+bodies), and every batch rescans only the dates it touches.
 
-Both write the full current result to their table each batch (complete
-output mode), so a restart from the checkpoint rewrites the same rows.
+The status stream writes its full current result each batch (complete
+output mode; one row per date); the checkpoint stream replaces the
+partitions of the dates a batch touches.  Both restart from their checkpoint
+and rewrite the same rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,26 +55,87 @@ def start_progress_status_stream(spark: SparkSession, source_dir: str, status_ta
     return _start(status, _overwrite(status_table), checkpoint_dir, available_now)
 
 
-def start_page_checkpoint_stream(spark: SparkSession, source_dir: str, out_table: str,
-                                 checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                                 available_now: bool = True) -> StreamingQuery:
-    reader = spark.readStream.schema(schemas.LANDED_PAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    landed = reader.parquet(source_dir)
+class PageCheckpointStream:
+    """Incremental checkpoints of landed pages arriving as a stream.
+
+    Two tables partitioned by (data_date, site_id) hold the state: the
+    latest landing's metadata of every page, and the checkpoints.  Each
+    micro-batch merges its pages into the metadata of the dates it touches,
+    rescans only those dates and replaces their partitions in both tables,
+    so a batch costs in proportion to the dates it touches and a replayed
+    batch rewrites the same rows.
+    """
+
+    PARTITIONS = ["data_date", "site_id"]
+
+    def __init__(self, spark: SparkSession, ws, out_table: str):
+        self.ws = ws
+        self.out_table = out_table
+        self.meta_table = ws.table("stream_page_metadata")
+        if not spark.catalog.tableExists(self.meta_table):
+            self._create(spark, self.meta_table, _META_SCHEMA)
+        if not spark.catalog.tableExists(out_table):
+            self._create(spark, out_table, _CHECKPOINT_SCHEMA)
+
+    def _create(self, spark, table, schema):
+        (spark.createDataFrame([], schema).write.format("parquet")
+         .partitionBy(*self.PARTITIONS).option("partitionOverwriteMode", "dynamic")
+         .saveAsTable(table))
+
+    def _replace(self, spark, rows: DataFrame, table: str) -> None:
+        cols = spark.table(table).columns
+        rows.select(*cols).write.insertInto(table, overwrite=True)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        spark.catalog.refreshTable(self.meta_table)
+        arrived = _sized(batch)
+        touched = arrived.select(*KEYS).distinct()
+        known = spark.table(self.meta_table).join(touched, KEYS, "left_semi")
+        merged = (known.select(*_META_COLUMNS).unionByName(arrived.select(*_META_COLUMNS))
+                  .groupBy(*PAGE_KEYS)
+                  .agg(F.max(F.struct("fetched_at", "fetch_id", "row_limit", "valid", "n"))
+                       .alias("_b"))
+                  .select(*PAGE_KEYS, *[F.col(f"_b.{c}").alias(c)
+                                        for c in ("fetched_at", "fetch_id", "row_limit",
+                                                  "valid", "n")]))
+        staged = self.ws.table(f"stream_pages_batch_{batch_id}")
+        merged.write.format("parquet").mode("overwrite").saveAsTable(staged)
+        pages = spark.table(staged)
+        self._replace(spark, pages, self.meta_table)
+        self._replace(spark, paging.page_checkpoints(paging.scan_pages(pages)), self.out_table)
+
+
+_META_COLUMNS = ["site_id", "data_date", "start_row", "fetched_at", "fetch_id", "row_limit",
+                 "valid", "n"]
+_META_SCHEMA = ("site_id long, data_date date, start_row long, fetched_at timestamp, "
+                "fetch_id long, row_limit int, valid boolean, n long")
+_CHECKPOINT_SCHEMA = ("site_id long, data_date date, start_row long, record_position long, "
+                      "is_date_completed boolean")
+
+
+def _sized(landed: DataFrame) -> DataFrame:
+    """Landed rows with validity and element count; bodies are dropped."""
     doc = F.from_json("body", "rows array<struct<>>, _corrupt_body string",
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
     valid = F.coalesce(doc.isNotNull() & doc[schemas.CORRUPT_FIELD].isNull(), F.lit(False))
-    n = F.when(valid, F.coalesce(F.size(doc["rows"]), F.lit(0)).cast("long"))
-    latest = (landed.groupBy(*PAGE_KEYS)
-              .agg(F.max(F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("row_limit"),
-                                  valid.alias("valid"), n.alias("n"))).alias("_b"))
-              .select(F.col("_b.fetch_id").alias("fetch_id"), *PAGE_KEYS,
-                      F.col("_b.row_limit").alias("row_limit"), F.col("_b.valid").alias("valid"),
-                      F.col("_b.n").alias("n")))
+    return landed.select(*PAGE_KEYS, "fetched_at", "fetch_id", "row_limit", valid.alias("valid"),
+                         F.when(valid, F.coalesce(F.size(doc["rows"]), F.lit(0)).cast("long"))
+                         .alias("n"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        checkpoints = paging.page_checkpoints(paging.scan_pages(batch))
-        checkpoints.write.format("parquet").mode("overwrite").saveAsTable(out_table)
 
-    return _start(latest, write, checkpoint_dir, available_now)
+def start_page_checkpoint_stream(spark: SparkSession, source_dir: str, out_table: str,
+                                 checkpoint_dir: str, ws=None,
+                                 max_files_per_trigger: int | None = None,
+                                 available_now: bool = True) -> StreamingQuery:
+    """Keep ``out_table`` equal to the checkpoints of all landed pages in
+    ``source_dir``; ``ws`` (a Workspace) holds the stream's page metadata."""
+    from searchlake.sources.workspace import Workspace
+    job = PageCheckpointStream(spark, ws or Workspace(spark, "page_checkpoints"), out_table)
+    reader = spark.readStream.schema(schemas.LANDED_PAGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (reader.parquet(source_dir).writeStream.foreachBatch(job.process)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -73,12 +73,13 @@ def test_page_checkpoint_stream_matches_batch(spark):
     ws = Workspace(spark, "pages_test")
     source = land(spark, ws, "landed", PAGES, LANDED_PAGES)
     table = ws.table("checkpoints")
-    start_page_checkpoint_stream(spark, source, table, ws.folder("ckpt"),
+    start_page_checkpoint_stream(spark, source, table, ws.folder("ckpt"), ws,
                                  max_files_per_trigger=1).awaitTermination()
     batch = paging.page_checkpoints(paging.landed_page_scan(
         spark.read.schema(LANDED_PAGES).parquet(source)))
     spark.catalog.refreshTable(table)
-    assert sorted(spark.table(table).collect()) == sorted(batch.collect())
+    got = spark.table(table).select(*batch.columns)
+    assert sorted(got.collect()) == sorted(batch.collect())
 
 
 def test_ingest_stream_batch_replayed_after_partial_progress(spark):
