@@ -9,10 +9,8 @@ updates that date and no watermark is needed.
 pages current: a table holds the latest landing's metadata per page (no
 bodies), and every batch rescans only the dates it touches.
 
-The status stream writes its full current result each batch (complete
-output mode; one row per date); the checkpoint stream replaces the
-partitions of the dates a batch touches.  Both restart from their checkpoint
-and rewrite the same rows.
+Both replace only the partitions of the dates a batch touches, restart from
+their checkpoint and rewrite the same rows when a batch is replayed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +23,6 @@ from searchlake.operators import paging
 from searchlake.sources.landed import PAGE_KEYS
 
 
-def _overwrite(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format("parquet").mode("overwrite").saveAsTable(table)
-    return write
-
-
-def _start(stream: DataFrame, fn, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (stream.writeStream.outputMode("complete").foreachBatch(fn)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
 def latest_status_stream(progress_rows: DataFrame) -> DataFrame:
     """The streaming aggregate: first-ranked row per (site_id, data_date)."""
     payload = ["record_position", "is_date_completed", "updated_at"]
@@ -45,14 +30,55 @@ def latest_status_stream(progress_rows: DataFrame) -> DataFrame:
             .select(*KEYS, *[F.col(f"_b._v_{c}").alias(c) for c in payload]))
 
 
+class ProgressStatusStream:
+    """Merges each micro-batch's updated statuses into a status table
+    partitioned by data_date: the touched dates' partitions are rewritten
+    with their other sites' rows plus the updates, so a batch costs in
+    proportion to the dates it touches, and a replay rewrites the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, ws, status_table: str):
+        self.ws = ws
+        self.status_table = status_table
+        if not spark.catalog.tableExists(status_table):
+            (spark.createDataFrame([], schemas.PROGRESS).write.format("parquet")
+             .partitionBy("data_date").option("partitionOverwriteMode", "dynamic")
+             .saveAsTable(status_table))
+
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        spark.catalog.refreshTable(self.status_table)
+        current = spark.table(self.status_table).select(*schemas.PROGRESS.fieldNames())
+        dates = updates.select(F.col("data_date").alias("_d")).distinct()
+        same_date = current["data_date"].eqNullSafe(dates["_d"])
+        touched = current.join(dates, same_date, "left_semi")
+        keys = updates.select("site_id", F.col("data_date").alias("_d"))
+        same_key = ((touched["site_id"] == keys["site_id"])
+                    & touched["data_date"].eqNullSafe(keys["_d"]))
+        kept = touched.join(keys, same_key, "left_anti")
+        merged = kept.unionByName(updates.select(*schemas.PROGRESS.fieldNames()))
+        staged = self.ws.table(f"stream_status_batch_{batch_id}")
+        merged.write.format("parquet").mode("overwrite").saveAsTable(staged)
+        cols = spark.table(self.status_table).columns
+        spark.table(staged).select(*cols).write.insertInto(self.status_table, overwrite=True)
+
+
 def start_progress_status_stream(spark: SparkSession, source_dir: str, status_table: str,
-                                 checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                                 checkpoint_dir: str, ws=None,
+                                 max_files_per_trigger: int | None = None,
                                  available_now: bool = True) -> StreamingQuery:
+    """Keep ``status_table`` equal to ``latest_status`` of the progress rows
+    arriving in ``source_dir``; ``ws`` (a Workspace) holds per-batch staging."""
+    from searchlake.sources.workspace import Workspace
+    job = ProgressStatusStream(spark, ws or Workspace(spark, "progress_status"), status_table)
     reader = spark.readStream.schema(schemas.PROGRESS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     status = latest_status_stream(reader.parquet(source_dir))
-    return _start(status, _overwrite(status_table), checkpoint_dir, available_now)
+    writer = (status.writeStream.outputMode("update").foreachBatch(job.process)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 class PageCheckpointStream:

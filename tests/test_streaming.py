@@ -61,12 +61,13 @@ def test_progress_status_stream_matches_batch(spark):
              (1, D2, 0, True, dt.datetime(2024, 1, 4, 9, 0))]]
     source = land(spark, ws, "progress", rows, PROGRESS)
     table = ws.table("status")
-    start_progress_status_stream(spark, source, table, ws.folder("ckpt"),
+    start_progress_status_stream(spark, source, table, ws.folder("ckpt"), ws,
                                  max_files_per_trigger=1).awaitTermination()
     batch = progress.latest_status(spark.read.schema(PROGRESS).parquet(source))
     key = lambda r: (r.data_date is None, r.data_date or D1)
     spark.catalog.refreshTable(table)
-    assert sorted(spark.table(table).collect(), key=key) == sorted(batch.collect(), key=key)
+    got = spark.table(table).select(*batch.columns)
+    assert sorted(got.collect(), key=key) == sorted(batch.collect(), key=key)
 
 
 def test_page_checkpoint_stream_matches_batch(spark):
