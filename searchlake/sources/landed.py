@@ -50,8 +50,9 @@ def with_parsed_body(pages: DataFrame) -> DataFrame:
                                     F.coalesce(F.size("_doc.rows"), F.lit(0)).cast("long"))))
 
 
-def page_sizes(pages: DataFrame) -> DataFrame:
-    """Page metadata for paging decisions: keys, fetch_id, row_limit, valid, n.
+def page_sizes(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Page metadata for paging decisions: keys, fetch_id, row_limit, valid, n
+    (plus the ``extra`` columns).
 
     Only the element count of the rows array is needed, so the body is
     parsed with a schema whose record type is empty.
@@ -59,7 +60,7 @@ def page_sizes(pages: DataFrame) -> DataFrame:
     doc = F.from_json("body", "rows array<struct<>>, _corrupt_body string",
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
     valid = F.coalesce(doc.isNotNull() & doc[schemas.CORRUPT_FIELD].isNull(), F.lit(False))
-    return pages.select("fetch_id", *PAGE_KEYS, "row_limit", valid.alias("valid"),
+    return pages.select("fetch_id", *PAGE_KEYS, "row_limit", *extra, valid.alias("valid"),
                         F.when(valid, F.coalesce(F.size(doc["rows"]), F.lit(0)).cast("long"))
                         .alias("n"))
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from searchlake import schemas
 from searchlake.functions.ranking import KEYS, rank_struct
 from searchlake.operators import paging
-from searchlake.sources.landed import PAGE_KEYS
+from searchlake.sources.landed import PAGE_KEYS, page_sizes
 
 
 def latest_status_stream(progress_rows: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ class PageCheckpointStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.catalog.refreshTable(self.meta_table)
-        arrived = _sized(batch)
+        arrived = page_sizes(batch, ("fetched_at",))
         touched = arrived.select(*KEYS).distinct()
         known = spark.table(self.meta_table).join(touched, KEYS, "left_semi")
         merged = (known.select(*_META_COLUMNS).unionByName(arrived.select(*_META_COLUMNS))
@@ -140,16 +140,6 @@ _CHECKPOINT_SCHEMA = ("site_id long, data_date date, start_row long, record_posi
                       "is_date_completed boolean")
 
 
-def _sized(landed: DataFrame) -> DataFrame:
-    """Landed rows with validity and element count; bodies are dropped."""
-    doc = F.from_json("body", "rows array<struct<>>, _corrupt_body string",
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    valid = F.coalesce(doc.isNotNull() & doc[schemas.CORRUPT_FIELD].isNull(), F.lit(False))
-    return landed.select(*PAGE_KEYS, "fetched_at", "fetch_id", "row_limit", valid.alias("valid"),
-                         F.when(valid, F.coalesce(F.size(doc["rows"]), F.lit(0)).cast("long"))
-                         .alias("n"))
-
-
 def start_page_checkpoint_stream(spark: SparkSession, source_dir: str, out_table: str,
                                  checkpoint_dir: str, ws=None,
                                  max_files_per_trigger: int | None = None,
