@@ -71,10 +71,10 @@ def plan_run(spark: SparkSession, ws: Workspace, sites: DataFrame, landed: DataF
     skipped_t = ws.save(skipped, f"{run}_skipped")
 
     kept_pages = spark.table(pages)
-    bodies = (latest_landed_pages(landed.join(kept_pages.select(*KEYS).distinct(), KEYS, "left_semi"),
-                                  ("body",), False)
-              .join(kept_pages.select(*PAGE_KEYS, "fetch_id"), [*PAGE_KEYS, "fetch_id"], "left_semi")
-              .select(*PAGE_KEYS, "body"))
+    # The kept landings themselves; copies of one fetch_id collapse to one row.
+    kept_landings = landed.join(kept_pages.select(*PAGE_KEYS, "fetch_id"),
+                                [*PAGE_KEYS, "fetch_id"], "left_semi")
+    bodies = latest_landed_pages(kept_landings, ("body",), False).select(*PAGE_KEYS, "body")
     raw = decode_records(bodies)
     facts = aggregate.shape_fact_rows(aggregate.daily_search_aggregate(raw), now)
     facts_t = ws.save(facts, f"{run}_facts")
