@@ -3,8 +3,9 @@ was pending when the stream started is recomputed from all of its pages.
 
 Each micro-batch, in ``foreachBatch``:
 
-1. appends its landed rows to the stream's landed table (a replayed batch
-   only repeats rows, which the latest-landing choice absorbs);
+1. appends its landed rows to the stream's landed table, partitioned by
+   date and site (a replayed batch only repeats rows, which the
+   latest-landing choice absorbs);
 2. recomputes the daily aggregate of every touched pending date from all of
    that date's landed pages, so a date split over batches ends with the
    same rows as one batch;
@@ -13,7 +14,7 @@ Each micro-batch, in ``foreachBatch``:
    once per batch id (see ``IngestStream``).
 
 No page budget applies and no state store is needed: the landed table is
-the state.
+the state, and each batch reads only the partitions of its own dates.
 """
 
 import datetime as dt
@@ -31,6 +32,19 @@ from searchlake.sources.landed import decode_landed_pages
 from searchlake.sources.workspace import Workspace
 
 
+def batch_dates(batch: DataFrame) -> list:
+    """The distinct data_date values of one micro-batch (a short list)."""
+    return [r[0] for r in batch.select("data_date").distinct().collect()]
+
+
+def in_dates(values: list) -> F.Column:
+    """data_date in ``values`` (null matches a null in ``values``), as a literal
+    filter, so reads of a date-partitioned table prune to those partitions."""
+    dated = [v for v in values if v is not None]
+    cond = F.col("data_date").isin(dated) if dated else F.lit(False)
+    return cond | F.col("data_date").isNull() if len(dated) < len(values) else cond
+
+
 class IngestStream:
     """Tables and the batch function of one streaming ingest.
 
@@ -54,7 +68,8 @@ class IngestStream:
             done.write.format("parquet").saveAsTable(self.completed_table)
         if not sinks.table_exists(spark, self.landed_table):
             (spark.createDataFrame([], schemas.LANDED_PAGES)
-             .write.format("parquet").saveAsTable(self.landed_table))
+             .write.format("parquet").partitionBy("data_date", "site_id")
+             .saveAsTable(self.landed_table))
         if not sinks.table_exists(spark, self.batches_table):
             (spark.createDataFrame([], "batch_id long, now timestamp_ntz, done boolean")
              .write.format("parquet").saveAsTable(self.batches_table))
@@ -83,11 +98,15 @@ class IngestStream:
         """Land the batch and replace the facts of its pending dates; returns
         the pages of those dates and the batch clock."""
         now, done = self.batch_clock(spark, batch_id)
-        batch.select(*schemas.LANDED_PAGES.fieldNames()).write.insertInto(self.landed_table)
+        landed_cols = spark.table(self.landed_table).columns
+        batch.select(*landed_cols).write.insertInto(self.landed_table)
         spark.catalog.refreshTable(self.landed_table)
         touched = (batch.select(*KEYS).distinct()
                    .join(spark.table(self.completed_table), KEYS, "left_anti"))
-        pages = spark.table(self.landed_table).join(touched, KEYS, "left_semi")
+        pages = (spark.table(self.landed_table)
+                 .where(in_dates(batch_dates(batch)))
+                 .select(*schemas.LANDED_PAGES.fieldNames())
+                 .join(touched, KEYS, "left_semi"))
         facts = aggregate.shape_fact_rows(
             aggregate.daily_search_aggregate(decode_landed_pages(pages)), now)
         sinks.write_fact_partitions(spark, facts, self.fact_table)

@@ -21,6 +21,7 @@ from searchlake import schemas
 from searchlake.functions.ranking import KEYS, rank_struct
 from searchlake.operators import paging
 from searchlake.sources.landed import PAGE_KEYS, page_sizes
+from searchlake.streaming.ingest_stream import batch_dates, in_dates
 
 
 def latest_status_stream(progress_rows: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ class ProgressStatusStream:
     def process(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         spark.catalog.refreshTable(self.status_table)
-        current = spark.table(self.status_table).select(*schemas.PROGRESS.fieldNames())
+        current = (spark.table(self.status_table).where(in_dates(batch_dates(updates)))
+                   .select(*schemas.PROGRESS.fieldNames()))
         dates = updates.select(F.col("data_date").alias("_d")).distinct()
         same_date = current["data_date"].eqNullSafe(dates["_d"])
         touched = current.join(dates, same_date, "left_semi")
@@ -117,7 +119,8 @@ class PageCheckpointStream:
         spark.catalog.refreshTable(self.meta_table)
         arrived = page_sizes(batch, ("fetched_at",))
         touched = arrived.select(*KEYS).distinct()
-        known = spark.table(self.meta_table).join(touched, KEYS, "left_semi")
+        known = (spark.table(self.meta_table).where(in_dates(batch_dates(batch)))
+                 .join(touched, KEYS, "left_semi"))
         merged = (known.select(*_META_COLUMNS).unionByName(arrived.select(*_META_COLUMNS))
                   .groupBy(*PAGE_KEYS)
                   .agg(F.max(F.struct("fetched_at", "fetch_id", "row_limit", "valid", "n"))
