@@ -78,3 +78,18 @@ def test_shape_stamps_tokyo_seconds(spark):
     assert {r.insert_time_japan for r in facts} == {dt.datetime(2024, 1, 3, 8, 30, 15)}
     assert list(facts[0].asDict()) == ["site_id", "data_date", "url", "query", "impressions",
                                        "clicks", "avg_position", "insert_time_japan"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_aggregate_conserves_totals(spark, folder):
+    import os
+
+    from searchlake.sources.landed import decode_landed_pages
+    from searchlake.sources.tables import Tables
+    raw = decode_landed_pages(Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+                              .landed_pages)
+    keys = ["site_id", "data_date"]
+    before = raw.groupBy(*keys).sum("clicks", "impressions")
+    after = daily_search_aggregate(raw).groupBy(*keys).sum("clicks", "impressions")
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    assert before.count() > 0
