@@ -2,12 +2,14 @@
 
 Jobs that write (ingest, cleanup, migration, swap) keep their tables in a
 database whose location lies in the shared folder the cluster names in
-``spark.checkpoint.dir`` (falling back to the SQL warehouse directory), so
-every executor sees the same files and a lost executor loses nothing.
+``spark.checkpoint.dir``, so every executor sees the same files and a lost
+executor loses nothing.
 Tables are Parquet datasource tables; renames go through the catalog.
 """
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +18,16 @@ from searchlake.sources.tables import read_table
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for run data: ``spark.checkpoint.dir`` if set, else
-    the SparkContext's checkpoint directory, else the warehouse directory."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder for run data that the whole cluster shares:
+    ``spark.checkpoint.dir``, else the SparkContext's checkpoint directory.
+    Only a session without executors of its own (``local[n]``) may go without
+    one; it gets a temporary folder, set for the rest of the session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[[^,]*\])?$", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="searchlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
@@ -34,6 +39,17 @@ def utc_stamp(when: dt.datetime | None = None) -> str:
     return when.strftime("%Y%m%d%H%M%S")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared root and read it back:
+    later steps start from the files, so neither a repeated use nor a lost
+    executor computes it again. The folder stays for as long as its readers
+    may need it; clear the shared root when no job runs."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/searchlake/stored/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Workspace:
     """A fresh catalog database for one run of a job.
 
