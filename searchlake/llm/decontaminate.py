@@ -2,6 +2,7 @@
 size-partitioned MinHash containment, verified on the shingles themselves."""
 
 from collections import defaultdict
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -110,6 +111,12 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int):
     yield rows
 
 
+def _sent_items(benchmark: DataFrame, min_containment: float, block_bytes: int) -> list:
+    """The items' indexes as broadcasts, each of a bounded amount of text."""
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(index_items(rows, min_containment)) for rows in _item_blocks(benchmark, block_bytes)]
+
+
 def contained_items(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT,
                     block_bytes: int = 4 * BLOCK_BYTES) -> DataFrame:
     """One row for each row of ``docs`` and test item it contains: ``doc_id``,
@@ -124,14 +131,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, min_containment: floa
     Items are sent to the tasks in blocks of bounded size, and each block is held
     against all documents where they lie: no document is shuffled."""
     docs = docs.select("doc_id", "text")
-    kind = {"doc": docs.schema["doc_id"].dataType, "item": benchmark.schema["item_id"].dataType}
-    item_type = to_arrow_type(kind["item"])
-    schema = (f"doc_id {kind['doc'].simpleString()}, item_id {kind['item'].simpleString()}, "
-              "n_shingles long, n_shared long")
-
-    def against(rows) -> DataFrame:
-        sent = docs.sparkSession.sparkContext.broadcast(index_items(rows, min_containment))
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+              f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, n_shingles long, n_shared long")
 
+    def against(sent) -> DataFrame:
         def run(batches):
             for block in blocks(batches):
                 if found := list(match_block(block, sent.value, min_containment)):
@@ -142,8 +146,19 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, min_containment: floa
                         ["doc_id", "item_id", "n_shingles", "n_shared"])
         return docs.mapInArrow(run, schema)
 
-    found = None
-    for rows in _item_blocks(benchmark, block_bytes):
-        part = against(rows)
-        found = part if found is None else found.unionByName(part)
-    return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+    parts = [against(sent) for sent in _sent_items(benchmark, min_containment, block_bytes)]
+    return reduce(DataFrame.unionByName, parts).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT,
+                  block_bytes: int = 4 * BLOCK_BYTES) -> DataFrame:
+    """``docs``, with all columns, without the documents that contain an item."""
+    def drop(docs, sent) -> DataFrame:
+        def run(batches):
+            for block in blocks(batches):
+                clean = np.ones(len(block.rows), bool)
+                clean[[row for row, *_ in match_block(block, sent.value, min_containment)]] = False
+                yield block.rows.filter(pa.array(clean))
+        return docs.mapInArrow(run, docs.schema)
+
+    return reduce(drop, _sent_items(benchmark, min_containment, block_bytes), docs)

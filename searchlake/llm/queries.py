@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from searchlake.llm.decontaminate import contained_items
 from searchlake.llm.host_quality import judge_by_host
+from searchlake.llm.language_id import held_out, identify_languages, learn
+from searchlake.llm.mixing import mix_documents
+from searchlake.llm.sharding import shard_documents
 from searchlake.llm.simhash import near_duplicate_groups
+from searchlake.llm.url_rules import judge_urls
+
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,3 +34,28 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by its own text and by its source's failure rate."""
     return judge_by_host(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by rules on its host and path."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the documents into eight shards of equal bytes."""
+    return (shard_documents(_table(spark, tables_dir, "documents"), n_shards=8)
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard")))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix the sources of the documents to their target weights."""
+    return mix_documents(_table(spark, tables_dir, "documents")).drop("source")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with a network trained on the others."""
+    docs = _table(spark, tables_dir, "documents")
+    found = identify_languages(docs.select("doc_id", "text"), learn(docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

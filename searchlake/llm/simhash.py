@@ -35,14 +35,15 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` for every row; ``fp`` holds the 64 bits as a long."""
+    """``(doc_id, text_hash, fp)`` for every row; ``fp`` holds the 64 bits as a long."""
     def run(batches):
         for batch in batches:
             found = [fingerprint((t or "").encode(), shingle_words) for t in batch.column(1).to_pylist()]
             fp = np.array(found, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fp)], ["doc_id", "fp"])
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fp long")
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(fp)],
+                                             ["doc_id", "text_hash", "fp"])
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, fp long")
 
 
 def _flips(max_distance: int, segments: int) -> list[int]:
@@ -75,9 +76,10 @@ def near_links(distinct: DataFrame, max_distance: int = 2, segments: int = 4) ->
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row for each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``fp``
-    and ``component_id``, the least doc_id reachable over fingerprints that
-    differ in at most ``max_distance`` bits.
+    """One row for each row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
+    ``text_hash``, ``fp``, ``root``, the least fingerprint of its group, and
+    ``component_id``, the least doc_id reachable over fingerprints that differ in
+    at most ``max_distance`` bits.
 
     A null or empty text has fingerprint 0, which links like any other. Rows
     with a null doc_id take part; a group of only such rows has a null
@@ -86,9 +88,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     owners = marked.groupBy("fp").agg(F.min("doc_id").alias("owner"))
     roots = components(near_links(owners.select("fp"), max_distance))
-    owned = (owners.join(roots, owners.fp == roots.node, "left")
-             .select("fp", "owner", F.coalesce("root", "fp").alias("root")))
-    owned = stored(owned, "owners")
+    owned = stored(owners.join(roots, owners.fp == roots.node, "left")
+                   .select("fp", "owner", F.coalesce("root", "fp").alias("root")), "owners")
     least = owned.groupBy("root").agg(F.min("owner").alias("component_id"))
-    return (marked.join(owned.join(least, "root").select("fp", "component_id"), "fp")
-            .select("doc_id", "fp", "component_id"))
+    return (marked.join(owned.join(least, "root").select("fp", "root", "component_id"), "fp")
+            .select("doc_id", "text_hash", "fp", "root", "component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with one row of each group: the one of the least doc_id, and of
+    several with that doc_id the one of the least text hash. All columns stay."""
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash"))
+    kept = groups.groupBy("root").agg(first.alias("kept")).select("kept.doc_id", "kept.text_hash").distinct()
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed["text_hash"] == kept["text_hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
