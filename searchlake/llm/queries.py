@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.llm.decontaminate import contained_items
+from searchlake.llm.exact_substrings import remove_repeats
 from searchlake.llm.host_quality import judge_by_host
 from searchlake.llm.language_id import held_out, identify_languages, learn
 from searchlake.llm.mixing import mix_documents
@@ -59,3 +60,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = identify_languages(docs.select("doc_id", "text"), learn(docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut from every document the bytes that occur twice over 200 bytes."""
+    return remove_repeats(_table(spark, tables_dir, "documents"))

@@ -96,6 +96,11 @@ class SpanHash:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self._sum[end] - self._sum[start]) * self._down[start])
 
+    def fixed(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from every place on."""
+        n = len(self._sum) - length
+        return mixed((self._sum[length:] - self._sum[:n]) * self._down[:n])
+
 
 def find_words(block: Block, in_word: np.ndarray) -> Words:
     """Maximal runs of bytes for which ``in_word`` (256 booleans) holds; no
