@@ -108,23 +108,26 @@ def _first_buckets(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, _schema(docs))
 
 
+def _several(rows: DataFrame) -> DataFrame:
+    """The rows whose bucket has several. Counts are combined before they are
+    shuffled, and stored, so that a bucket of any size can be split in the join."""
+    buckets = stored(rows.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket-ids")
+    return rows.join(buckets, "bucket", "left_semi")
+
+
 def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of the stretches in buckets with several members: all that equal another as
-    a whole, and, where a bucket holds different ones, one of each kind. Counts are
-    combined before they are shuffled, so a bucket may be of any size."""
-    rows = stored(rows, "stretches")
-    several = rows.groupBy("bucket").count().where("count > 1").select("bucket")
-    rows = stored(rows.join(several, "bucket", "left_semi"), "buckets")
+    a whole, and, where a bucket holds different ones, one of each kind."""
+    rows = stored(_several(rows), "buckets")
     kinds = stored(rows.groupBy("bucket", "whole").agg(
         F.count("*").alias("equal"), *[F.first(c).alias(c) for c in (*KEY, "start", "n", "anchor")]), "kinds")
     repeated = rows.join(kinds.where("equal > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi")
-    mixed_buckets = kinds.groupBy("bucket").count().where("count > 1").select("bucket")
-    return repeated.select(*KEY, "start", "n"), kinds.join(mixed_buckets, "bucket", "left_semi")
+    return repeated, _several(kinds)
 
 
 def _gathered(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row for each text with the list of its stretches, which its length bounds."""
-    return (rows.groupBy(*KEY).agg(F.collect_list(F.struct(*columns)).alias("found"))
+    """One row for each text with its distinct stretches, which its length bounds."""
+    return (rows.groupBy(*KEY).agg(F.collect_set(F.struct(*columns)).alias("found"))
             .withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_hash"}))
 
 
@@ -167,13 +170,14 @@ def _removed(text: bytes, spans: list) -> tuple[int, int, str]:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, sent_rows: int = SENT_ROWS) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``found``, a list of ``(start, n)``: from each of
     ``n`` bytes on, the next ``length`` bytes also start elsewhere in the table."""
-    rows, repeated = _first_buckets(docs, length), []
-    for width in (PIECE, 1, None):
-        marked, kinds = _settle(rows)
-        repeated.append(marked)
-        if width:
-            rows = _next_buckets(docs, kinds, length, width, sent_rows)
-    return _gathered(reduce(DataFrame.unionByName, repeated).distinct(), ["start", "n"])
+    rows, repeated = stored(_first_buckets(docs, length), "stretches"), []
+    for width in (PIECE, 1):
+        equal, kinds = _settle(rows)
+        repeated.append(equal)
+        rows = stored(_next_buckets(docs, kinds, length, width, sent_rows), "stretches")
+    repeated.append(_several(rows))  # a bucket now holds equal passages only
+    found = [x.select(*KEY, "start", "n") for x in repeated]
+    return _gathered(reduce(DataFrame.unionByName, found), ["start", "n"])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, sent_rows: int = SENT_ROWS) -> DataFrame:
