@@ -1,16 +1,20 @@
 """The corpus operators applied to the tables of a folder; every function takes
 ``(spark, tables_dir)`` and covers all rows and whole texts."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.llm.decontaminate import contained_items
 from searchlake.llm.exact_substrings import remove_repeats
+from searchlake.llm.fuzzy_passages import shared_passages
 from searchlake.llm.host_quality import judge_by_host
 from searchlake.llm.language_id import held_out, identify_languages, learn
 from searchlake.llm.mixing import mix_documents
 from searchlake.llm.sharding import shard_documents
 from searchlake.llm.simhash import near_duplicate_groups
+from searchlake.llm.token_counts import count_with_edits, read_ranks
 from searchlake.llm.url_rules import judge_urls
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -65,3 +69,15 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut from every document the bytes that occur twice over 200 bytes."""
     return remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Count every document's tokens, before and after masking personal data.
+    ``vocabulary`` is a ``.tiktoken`` file; the default lies in ``TOKENIZER_DIR``."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return count_with_edits(_table(spark, tables_dir, "documents"), read_ranks(path))
+
+
+def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find passages of 50 words or more that documents share with small changes."""
+    return shared_passages(_table(spark, tables_dir, "documents"))
