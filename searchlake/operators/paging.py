@@ -32,7 +32,8 @@ def page_metadata(landed: DataFrame, requested: DataFrame | None = None,
     """
     if requested is not None:
         landed = landed.join(requested.select(*DATE_KEYS).distinct(), DATE_KEYS, "left_semi")
-    sizes = page_sizes(latest_landed_pages(landed, ("row_limit", "body"), False))
+    # Sized where they are read: bodies stay out of the choice of the latest landing.
+    sizes = latest_landed_pages(page_sizes(landed, ("fetched_at",)), ("row_limit", "valid", "n"), False)
     sizes = sizes.withColumn("_block", F.floor(F.col("start_row") / F.lit(block_rows)))
     return sizes.repartition(*DATE_KEYS, "_block")
 

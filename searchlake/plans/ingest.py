@@ -65,6 +65,9 @@ def plan_run(spark: SparkSession, ws: Workspace, sites: DataFrame, landed: DataF
     candidates = dates.trailing_date_window(sites, as_of, days)
     pending = progress.pending_dates(candidates, progress_log)
     skipped = candidates.join(pending, KEYS, "left_anti")
+    first, last = candidates.agg(F.min("data_date"), F.max("data_date")).first()
+    # Literal bounds reach the scan, so a run reads the landings of its window only.
+    landed = landed.where(F.col("data_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     scan = paging.landed_page_scan(landed, pending)
     kept = paging.budgeted_pages(scan, sites)
     pages = ws.save(kept, f"{run}_pages")
@@ -96,13 +99,16 @@ def store_facts(spark: SparkSession, ws: Workspace, plan: IngestPlan, fact_table
     """
     facts = spark.table(plan.facts)
     done = date_completion(spark.table(plan.pages))
+    first, last = done.agg(F.min("data_date"), F.max("data_date")).first()
     stored = (sinks.read_facts(spark, fact_table).select(*KEYS)
+              .where(F.col("data_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
               .join(done.select(*KEYS), KEYS, "left_semi").distinct())
     stored = spark.table(ws.save(stored, f"{run}_stored_dates"))
     writable = (done.join(stored.withColumn("_stored", F.lit(True)), KEYS, "left")
                 .where(F.col("read_all") | F.col("_stored").isNull())
                 .select(*KEYS))
-    sinks.write_fact_partitions(spark, facts.join(writable, KEYS, "left_semi"), fact_table)
+    sinks.write_fact_partitions(spark, facts.join(writable, KEYS, "left_semi"), fact_table,
+                                replaced=done.where("read_all"))
 
 
 def store_checkpoints(spark: SparkSession, plan: IngestPlan, progress_table: str, now) -> None:

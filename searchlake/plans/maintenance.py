@@ -119,7 +119,7 @@ def backfill(spark: SparkSession, source: DataFrame, target: str) -> DataFrame:
     """Append source rows dated after the target's latest date; returns them."""
     mark = migration.high_water_mark(sinks.read_facts(spark, target))
     rows = migration.rows_after(source, mark)
-    rows.select(*spark.table(target).columns).write.insertInto(target)
+    sinks.append_facts(rows, target)
     return rows
 
 
@@ -166,7 +166,7 @@ def rebuild_progress(spark: SparkSession, live: str, staging: str, when=None) ->
     if not parity["matches"]:
         raise RuntimeError(f"compacted rows {parity['new_rows']} differ from "
                            f"eligible dates {parity['eligible_dates']}; {live} left unchanged")
-    return sinks.swap_tables(spark, live, staging, when, expected_rows=parity["new_rows"])
+    return sinks.swap_tables(spark, live, staging, parity["new_rows"], when)
 
 
 def progress_log_rebuild(spark: SparkSession, tables_dir: str, when=None) -> DataFrame:
@@ -184,7 +184,8 @@ def finalize_table_swap(spark: SparkSession, tables_dir: str, when=None) -> Data
     staged = ws.table("progress_log_staged")
     sinks.create_progress_table(spark, staged,
                                 progress.compact_progress(read_table(spark, tables_dir, "progress_log")))
-    sinks.swap_tables(spark, live, staged, when)
+    dates = sinks.read_progress(spark, live).select("site_id", "data_date").distinct().count()
+    sinks.swap_tables(spark, live, staged, dates, when)
     return sinks.read_progress(spark, live)
 
 

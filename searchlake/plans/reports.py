@@ -7,6 +7,7 @@ DuckDB query stating what it returns; the tests compare the two.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlake.functions.clock import cleanup_threshold
 from searchlake.operators import aggregate, audit, dates, paging, progress
@@ -45,15 +46,17 @@ FROM ({DECODED_SQL})"""
 def quarantine_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies and records the decoder would reject or misread, with reasons.
 
-    The faults are written to a ``quarantine`` table and the decoded rows of
-    every landed page to a separate ``raw_rows`` table, both in a fresh
-    workspace; the quarantine table is returned.
+    The faults are written to a ``quarantine`` table and the decoded rows
+    without a fault to a separate ``raw_rows`` table, both in a fresh workspace;
+    the quarantine table is returned.
     """
     from searchlake.sources.workspace import Workspace
     landed = Tables(spark, tables_dir).landed_pages
     ws = Workspace(spark, "quarantine")
     faults = ws.save(landed_src.quarantine_malformed_rows(landed), "quarantine")
-    ws.save(landed_src.decode_landed_pages(landed), "raw_rows")
+    faulty = spark.table(faults).select("site_id", "data_date", (F.col("start_row") + F.col("element")).alias("row_index"))
+    ws.save(landed_src.decode_landed_pages(landed).join(faulty, ["site_id", "data_date", "row_index"], "left_anti"),
+            "raw_rows")
     return spark.table(faults)
 
 

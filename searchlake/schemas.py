@@ -54,13 +54,6 @@ RECORD = T.StructType([
     T.StructField("position", T.StringType()),
 ])
 
-CORRUPT_FIELD = "_corrupt_body"
-
-BODY = T.StructType([
-    T.StructField("rows", T.ArrayType(RECORD)),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
-
 TABLES = {
     "sites": SITES,
     "landed_pages": LANDED_PAGES,

@@ -33,36 +33,32 @@ def latest_landed_pages(landed: DataFrame, payload: tuple[str, ...] = ("row_limi
             .select(*cols, *(["landings"] if with_landings else [])))
 
 
-def parse_body(body: Column) -> Column:
-    return F.from_json(body, schemas.BODY,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
+def rows_of(pages: DataFrame) -> DataFrame:
+    """Add ``valid`` (the body is a JSON object and nothing else), ``rows`` (the
+    text of its rows array) and ``n`` (the array's elements; 0 when ``rows`` is
+    absent or no array, null when the body is invalid).
 
+    This is the one rule that sizing, decoding and quarantine share. The body is
+    read as the first of two array elements, so text after it shows; its records
+    stay text, so an odd record can't spoil its page."""
+    both = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',{"rows":"end"}]')),
+                       "array<struct<rows:string>>", {"allowSingleQuotes": "false"})
+    valid = (F.size(both) == 2) & F.get(both, 0).isNotNull() & (F.get(both, 1)["rows"] == "end")
+    return (pages.withColumn("valid", F.coalesce(valid, F.lit(False)))
+            .withColumn("rows", F.when(F.col("valid"), F.get(both, 0)["rows"]))
+            .withColumn("n", F.when(F.col("valid"), F.coalesce(F.json_array_length("rows"), F.lit(0)).cast("long"))))
 
-def with_parsed_body(pages: DataFrame) -> DataFrame:
-    """Add ``_doc`` (parsed body), ``valid`` (a JSON object) and ``n``
-    (elements of its rows array; 0 when absent, null when the body is invalid).
-    """
-    doc = parse_body(F.col("body"))
-    valid = doc.isNotNull() & F.col(f"_doc.{schemas.CORRUPT_FIELD}").isNull()
-    return (pages.withColumn("_doc", doc)
-            .withColumn("valid", F.coalesce(valid, F.lit(False)))
-            .withColumn("n", F.when(F.col("valid"),
-                                    F.coalesce(F.size("_doc.rows"), F.lit(0)).cast("long"))))
+
+def _records(sized: DataFrame, *columns) -> DataFrame:
+    """One row per array element: its index ``_i`` and its text ``_r``."""
+    return (sized.where("n > 0")
+            .select(*columns, F.posexplode(F.from_json("rows", "array<string>")).alias("_i", "_r")))
 
 
 def page_sizes(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Page metadata for paging decisions: keys, fetch_id, row_limit, valid, n
-    (plus the ``extra`` columns).
-
-    Only the element count of the rows array is needed, so the body is
-    parsed with a schema whose record type is empty.
-    """
-    doc = F.from_json("body", "rows array<struct<>>, _corrupt_body string",
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    valid = F.coalesce(doc.isNotNull() & doc[schemas.CORRUPT_FIELD].isNull(), F.lit(False))
-    return pages.select("fetch_id", *PAGE_KEYS, "row_limit", *extra, valid.alias("valid"),
-                        F.when(valid, F.coalesce(F.size(doc["rows"]), F.lit(0)).cast("long"))
-                        .alias("n"))
+    (plus the ``extra`` columns)."""
+    return rows_of(pages).select("fetch_id", *PAGE_KEYS, "row_limit", *extra, "valid", "n")
 
 
 def _count(value: Column) -> Column:
@@ -76,18 +72,18 @@ def decode_records(pages: DataFrame, observation: Observation | None = None) ->
     One row per element of the rows array: query = keys[0], page = keys[1]
     (null when missing), integer clicks and impressions (absent or null as
     0), position (absent or null as 0.0), row_index = start_row + element
-    index.  Bodies that are not JSON objects give no rows; pass an
+    index.  A record that is no object, or whose keys are no array, gives a row
+    without them.  Bodies that are not JSON objects give no rows; pass an
     ``Observation`` to count them while the job runs.
     """
-    parsed = with_parsed_body(pages)
+    parsed = rows_of(pages)
     if observation is not None:
         parsed = parsed.observe(observation,
                                 F.count(F.lit(1)).alias("bodies"),
                                 F.count_if(~F.col("valid")).alias("invalid_bodies"))
     extra = [c for c in ("page_start",) if c in pages.columns]
-    exploded = (parsed.where("valid")
-                .select("site_id", "data_date", "start_row", *extra,
-                        F.posexplode("_doc.rows").alias("_i", "_r")))
+    exploded = (_records(parsed, "site_id", "data_date", "start_row", *extra)
+                .withColumn("_r", F.from_json("_r", schemas.RECORD)))
     return exploded.select(
         "site_id", "data_date",
         (F.col("start_row") + F.col("_i")).alias("row_index"),
@@ -108,7 +104,6 @@ def decode_landed_pages(landed: DataFrame, observation: Observation | None = Non
 
 # Validation of landed bodies ------------------------------------------------
 
-_RECORD_MAPS = "rows array<map<string,string>>, _corrupt_body string"
 _METRICS = ["clicks", "impressions", "position"]
 
 
@@ -123,15 +118,13 @@ def quarantine_malformed_rows(landed: DataFrame) -> DataFrame:
     absent one.
     """
     latest = latest_landed_pages(landed, ("body",), False)
-    valid = F.coalesce(parse_body(F.col("body")).isNotNull()
-                       & parse_body(F.col("body"))[schemas.CORRUPT_FIELD].isNull(), F.lit(False))
-    pages = latest.select("fetch_id", *PAGE_KEYS, "body", valid.alias("valid"))
+    pages = rows_of(latest)
     bad = (pages.where(~F.col("valid"))
            .select("fetch_id", *PAGE_KEYS, F.lit(-1).cast("long").alias("element"),
                    F.lit("bad_body").alias("reason")))
-    recs = (pages.where("valid")
-            .select("fetch_id", *PAGE_KEYS,
-                    F.posexplode(F.from_json("body", _RECORD_MAPS)["rows"]).alias("element", "m")))
+    recs = (_records(pages, "fetch_id", *PAGE_KEYS)
+            .select("fetch_id", *PAGE_KEYS, F.col("_i").alias("element"),
+                    F.from_json("_r", "map<string,string>").alias("m")))
     m = F.col("m")
 
     def num(k):

@@ -7,6 +7,7 @@ date rewrites exactly that partition and nothing else.
 """
 
 import logging
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +39,8 @@ def create_fact_table(spark: SparkSession, table: str, rows: DataFrame | None =
     """Create a fact table partitioned by (data_date, site_id), optionally
     filled with ``rows``; rows are sorted by url then query within each file.
 
-    The table carries ``partitionOverwriteMode=dynamic``, so an overwriting
-    insert replaces only the partitions it writes.
+    The table carries ``partitionOverwriteMode=dynamic``, so overwriting
+    inserts of other jobs replace only the partitions they write, too.
     """
     if rows is None:
         rows = spark.createDataFrame([], FACTS)
@@ -69,18 +70,46 @@ def read_progress(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*PROGRESS_COLUMNS)
 
 
-def write_fact_partitions(spark: SparkSession, facts: DataFrame, table: str) -> None:
+@contextmanager
+def _only_written_partitions(spark: SparkSession):
+    """Overwriting inserts replace only the partitions that they write, whatever
+    the table's own properties say."""
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def write_fact_partitions(spark: SparkSession, facts: DataFrame, table: str,
+                          replaced: DataFrame | None = None) -> None:
     """Replace, for every (site_id, data_date) in ``facts``, that partition
     with exactly the given rows; other partitions are untouched, and empty
     input writes nothing.  Rewriting the same input gives the same table.
 
-    The table is created by ``create_fact_table`` with dynamic partition
-    overwrite, so only partitions present in the output are replaced.
+    ``replaced`` names dates that were read anew: those without a row in
+    ``facts`` end up empty.  An insert can't clear a partition, so these are
+    dropped, after the others are written.
     """
     cols = [c for c in spark.table(table).columns]
-    (_clustered(facts.select(*FACT_COLUMNS))
-     .select(*cols)
-     .write.insertInto(table, overwrite=True))
+    with _only_written_partitions(spark):
+        (_clustered(facts.select(*FACT_COLUMNS))
+         .select(*cols)
+         .write.insertInto(table, overwrite=True))
+    if replaced is None:
+        return
+    keys = ["site_id", "data_date"]
+    for site, date in replaced.select(*keys).dropna().distinct().join(facts.select(*keys), keys, "left_anti").collect():
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (data_date = DATE'{date}', site_id = {site})")
+
+
+def append_facts(facts: DataFrame, table: str) -> None:
+    """Add rows to a fact table, laid out like the rest: sorted by url, then
+    query, with few files for each date."""
+    columns = facts.sparkSession.table(table).columns
+    _clustered(facts.select(*FACT_COLUMNS)).select(*columns).write.insertInto(table)
 
 
 def append_progress(spark: SparkSession, checkpoints: DataFrame, table: str, now) -> None:
@@ -122,36 +151,29 @@ def backup_name(table: str, when=None) -> str:
     return f"{table}_backup_{utc_stamp(when)}"
 
 
-def swap_tables(spark: SparkSession, live: str, staged: str, when=None,
-                expected_rows: int | None = None, copy_backup: bool = True) -> str:
+def swap_tables(spark: SparkSession, live: str, staged: str, expected_rows: int, when=None) -> str:
     """Back up ``live`` as ``<live>_backup_<UTC yyyyMMddHHmmss>`` and promote
     ``staged`` to the name ``live``.
 
-    Order: check the staged row count (against ``expected_rows`` when
-    given); copy the live table to the backup name and check the copy's row
-    count; rename the live table to ``<live>_previous_<stamp>``; rename the
-    staged table into place.  Nothing is deleted, and the live table is never
-    moved before its copy exists, so a stop at any point leaves every old row
-    in the live table or in the backup.  With ``copy_backup=False`` (for
-    tables too large to copy) the live table itself is renamed to the backup
-    name instead.  Returns the backup table's name.
+    Order: check the staged row count against ``expected_rows``; copy the live
+    table to the backup name and check the copy's row count; rename the live
+    table to ``<live>_previous_<stamp>``; rename the staged table into place.
+    Nothing is deleted, and the live table is never moved before its copy
+    exists, so a stop at any point leaves every old row in the live table or in
+    the backup.  Returns the backup table's name.
     """
     backup = backup_name(live, when)
     staged_rows = spark.table(staged).count()
-    if expected_rows is not None and staged_rows != expected_rows:
-        raise RuntimeError(f"staged table {staged} holds {staged_rows} rows, "
-                           f"expected {expected_rows}")
+    if staged_rows != expected_rows:
+        raise RuntimeError(f"staged table {staged} holds {staged_rows} rows, expected {expected_rows}")
     if table_exists(spark, backup):
         raise RuntimeError(f"backup table {backup} already exists")
-    if copy_backup:
-        live_rows = spark.table(live).count()
-        spark.table(live).write.format("parquet").saveAsTable(backup)
-        copied = spark.table(backup).count()
-        if copied != live_rows:
-            raise RuntimeError(f"backup {backup} holds {copied} rows, {live} {live_rows}")
-        _rename(spark, live, f"{live}_previous_{utc_stamp()}")
-    else:
-        _rename(spark, live, backup)
+    live_rows = spark.table(live).count()
+    spark.table(live).write.format("parquet").saveAsTable(backup)
+    copied = spark.table(backup).count()
+    if copied != live_rows:
+        raise RuntimeError(f"backup {backup} holds {copied} rows, {live} {live_rows}")
+    _rename(spark, live, f"{live}_previous_{utc_stamp()}")
     _rename(spark, staged, live)
     log.info("promoted %s to %s (%d rows); previous rows in %s", staged, live, staged_rows, backup)
     return backup

@@ -109,7 +109,7 @@ class IngestStream:
                  .join(touched, KEYS, "left_semi"))
         facts = aggregate.shape_fact_rows(
             aggregate.daily_search_aggregate(decode_landed_pages(pages)), now)
-        sinks.write_fact_partitions(spark, facts, self.fact_table)
+        sinks.write_fact_partitions(spark, facts, self.fact_table, replaced=touched)
         return pages, touched, now, done
 
     def append_checkpoints(self, spark: SparkSession, pages: DataFrame, touched: DataFrame,
