@@ -139,8 +139,9 @@ def held_out() -> Column:
 def learn(docs: DataFrame, docs_a_language: int = DOCS_A_LANGUAGE) -> Model | None:
     """Train on labelled ``docs`` (``doc_id``, ``text``, ``lang``) that aren't held
     out. At most ``docs_a_language`` documents of each language are fetched: doc_ids
-    are hashed into so many buckets, and the least hash of each is taken. None
-    without labelled documents."""
+    are hashed into so many buckets, and the least hash of each is taken, with its
+    first ``4 * WINDOW * WINDOWS_A_DOC`` characters. The bounds hold for training
+    only. None without labelled documents."""
     key = F.xxhash64(F.lit("train"), "doc_id")
     known = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     chosen = (known.groupBy("lang", F.pmod(key, F.lit(docs_a_language)).alias("bucket"))
