@@ -98,10 +98,15 @@ def write_fact_partitions(spark: SparkSession, facts: DataFrame, table: str,
         (_clustered(facts.select(*FACT_COLUMNS))
          .select(*cols)
          .write.insertInto(table, overwrite=True))
-    if replaced is None:
-        return
+    if replaced is not None:
+        drop_emptied(spark, table, replaced, facts)
+
+
+def drop_emptied(spark: SparkSession, table: str, replaced: DataFrame, rows: DataFrame) -> None:
+    """Drop the partitions of ``table`` for the dates of ``replaced`` that have no row
+    in ``rows``."""
     keys = ["site_id", "data_date"]
-    for site, date in replaced.select(*keys).dropna().distinct().join(facts.select(*keys), keys, "left_anti").collect():
+    for site, date in replaced.select(*keys).dropna().distinct().join(rows.select(*keys), keys, "left_anti").collect():
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (data_date = DATE'{date}', site_id = {site})")
 
 

@@ -29,7 +29,7 @@ from searchlake.functions.ranking import KEYS
 from searchlake.operators import aggregate, paging, progress
 from searchlake.sources import sinks
 from searchlake.sources.landed import decode_landed_pages
-from searchlake.sources.workspace import Workspace
+from searchlake.streaming.state import require_state
 
 
 def batch_dates(batch: DataFrame) -> list:
@@ -54,15 +54,16 @@ class IngestStream:
     a partial earlier append is rewritten away first.  Together with the
     idempotent fact write this makes a restart at any point end in the same
     tables as an uninterrupted run.
+
+    The state lies in tables named after the fact table, so a new process
+    goes on where the last one stopped. Run one such stream per fact table.
     """
 
-    def __init__(self, spark: SparkSession, ws: Workspace, fact_table: str, progress_table: str):
+    def __init__(self, spark: SparkSession, fact_table: str, progress_table: str):
         self.spark = spark
         self.fact_table = fact_table
         self.progress_table = progress_table
-        self.landed_table = ws.table("stream_landed")
-        self.completed_table = ws.table("stream_completed_at_start")
-        self.batches_table = ws.table("stream_batches")
+        self.landed_table, self.completed_table, self.batches_table = self.state_tables(fact_table)
         if not sinks.table_exists(spark, self.completed_table):
             done = progress.completed_pairs(sinks.read_progress(spark, progress_table))
             done.write.format("parquet").saveAsTable(self.completed_table)
@@ -74,6 +75,11 @@ class IngestStream:
             (spark.createDataFrame([], "batch_id long, now timestamp_ntz, done boolean")
              .write.format("parquet").saveAsTable(self.batches_table))
 
+    @staticmethod
+    def state_tables(fact_table: str) -> list[str]:
+        """The landed pages, the dates completed before the first start, and the batches."""
+        return [f"{fact_table}_stream_{name}" for name in ("landed", "completed_at_start", "batches")]
+
     def batch_clock(self, spark: SparkSession, batch_id: int) -> tuple[dt.datetime, bool]:
         """The batch's recorded clock and whether its progress rows are in,
         recording a new clock (later than every earlier one) on first sight."""
@@ -139,12 +145,13 @@ class IngestStream:
             self._record(spark, batch_id, now, True)
 
 
-def start_ingest_stream(spark: SparkSession, source_dir: str, ws: Workspace, fact_table: str,
+def start_ingest_stream(spark: SparkSession, source_dir: str, fact_table: str,
                         progress_table: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start the streaming ingest over Parquet files of landed pages in ``source_dir``."""
-    job = IngestStream(spark, ws, fact_table, progress_table)
+    require_state(spark, checkpoint_dir, *IngestStream.state_tables(fact_table))
+    job = IngestStream(spark, fact_table, progress_table)
     reader = spark.readStream.schema(schemas.LANDED_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -21,7 +21,10 @@ from searchlake import schemas
 from searchlake.functions.ranking import KEYS, rank_struct
 from searchlake.operators import paging
 from searchlake.sources.landed import PAGE_KEYS, page_sizes
+from searchlake.sources.sinks import drop_emptied
+from searchlake.sources.workspace import Workspace
 from searchlake.streaming.ingest_stream import batch_dates, in_dates
+from searchlake.streaming.state import require_state
 
 
 def latest_status_stream(progress_rows: DataFrame) -> DataFrame:
@@ -63,6 +66,7 @@ class ProgressStatusStream:
         merged.write.format("parquet").mode("overwrite").saveAsTable(staged)
         cols = spark.table(self.status_table).columns
         spark.table(staged).select(*cols).write.insertInto(self.status_table, overwrite=True)
+        spark.sql(f"DROP TABLE {staged}")
 
 
 def start_progress_status_stream(spark: SparkSession, source_dir: str, status_table: str,
@@ -71,7 +75,7 @@ def start_progress_status_stream(spark: SparkSession, source_dir: str, status_ta
                                  available_now: bool = True) -> StreamingQuery:
     """Keep ``status_table`` equal to ``latest_status`` of the progress rows
     arriving in ``source_dir``; ``ws`` (a Workspace) holds per-batch staging."""
-    from searchlake.sources.workspace import Workspace
+    require_state(spark, checkpoint_dir, status_table)
     job = ProgressStatusStream(spark, ws or Workspace(spark, "progress_status"), status_table)
     reader = spark.readStream.schema(schemas.PROGRESS)
     if max_files_per_trigger:
@@ -99,12 +103,16 @@ class PageCheckpointStream:
     def __init__(self, spark: SparkSession, ws, out_table: str):
         self.ws = ws
         self.out_table = out_table
-        self.meta_table = ws.table("stream_page_metadata")
+        self.meta_table = self.metadata_table(out_table)
         if not spark.catalog.tableExists(self.meta_table):
             self._create(spark, self.meta_table, _META_SCHEMA)
         if not spark.catalog.tableExists(out_table):
             self._create(spark, out_table, _CHECKPOINT_SCHEMA)
 
+    @staticmethod
+    def metadata_table(out_table: str) -> str:
+        return f"{out_table}_page_metadata"
+
     def _create(self, spark, table, schema):
         (spark.createDataFrame([], schema).write.format("parquet")
          .partitionBy(*self.PARTITIONS).option("partitionOverwriteMode", "dynamic")
@@ -132,7 +140,10 @@ class PageCheckpointStream:
         merged.write.format("parquet").mode("overwrite").saveAsTable(staged)
         pages = spark.table(staged)
         self._replace(spark, pages, self.meta_table)
-        self._replace(spark, paging.page_checkpoints(paging.scan_pages(pages)), self.out_table)
+        checkpoints = paging.page_checkpoints(paging.scan_pages(pages))
+        self._replace(spark, checkpoints, self.out_table)
+        drop_emptied(spark, self.out_table, touched, checkpoints)
+        spark.sql(f"DROP TABLE {staged}")
 
 
 _META_COLUMNS = ["site_id", "data_date", "start_row", "fetched_at", "fetch_id", "row_limit",
@@ -148,8 +159,8 @@ def start_page_checkpoint_stream(spark: SparkSession, source_dir: str, out_table
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True) -> StreamingQuery:
     """Keep ``out_table`` equal to the checkpoints of all landed pages in
-    ``source_dir``; ``ws`` (a Workspace) holds the stream's page metadata."""
-    from searchlake.sources.workspace import Workspace
+    ``source_dir``; ``ws`` (a Workspace) holds per-batch staging."""
+    require_state(spark, checkpoint_dir, out_table, PageCheckpointStream.metadata_table(out_table))
     job = PageCheckpointStream(spark, ws or Workspace(spark, "page_checkpoints"), out_table)
     reader = spark.readStream.schema(schemas.LANDED_PAGES)
     if max_files_per_trigger:

@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from searchlake.operators import paging, progress
 from searchlake.schemas import LANDED_PAGES, PROGRESS
 from searchlake.sources import sinks
@@ -43,7 +45,7 @@ def test_ingest_stream_split_equals_one_batch(spark):
     facts, log = ws.table("facts"), ws.table("log")
     sinks.create_fact_table(spark, facts)
     sinks.create_progress_table(spark, log)
-    start_ingest_stream(spark, source, ws, facts, log, ws.folder("ckpt"),
+    start_ingest_stream(spark, source, facts, log, ws.folder("ckpt"),
                         max_files_per_trigger=1).awaitTermination()
     got = sorted((r.data_date, r.query, r.url, r.clicks, r.impressions, r.avg_position)
                  for r in sinks.read_facts(spark, facts).collect())
@@ -91,7 +93,7 @@ def test_ingest_stream_batch_replayed_after_partial_progress(spark):
     facts, log = ws.table("facts"), ws.table("log")
     sinks.create_fact_table(spark, facts)
     sinks.create_progress_table(spark, log)
-    job = IngestStream(spark, ws, facts, log)
+    job = IngestStream(spark, facts, log)
     batch = spark.createDataFrame(PAGES[0] + PAGES[1], LANDED_PAGES)
     pages, touched, now, done = job.store(spark, batch, 0)
     job.append_checkpoints(spark, pages, touched, now)      # stopped here
@@ -112,7 +114,7 @@ def test_ingest_stream_rewrites_a_partial_progress_append(spark):
     facts, log = ws.table("facts"), ws.table("log")
     sinks.create_fact_table(spark, facts)
     sinks.create_progress_table(spark, log)
-    job = IngestStream(spark, ws, facts, log)
+    job = IngestStream(spark, facts, log)
     batch = spark.createDataFrame(PAGES[0] + PAGES[1], LANDED_PAGES)
     pages, touched, now, done = job.store(spark, batch, 7)
     part = paging.page_checkpoints(paging.landed_page_scan(pages)).where(F.col("start_row") == 0)
@@ -121,3 +123,30 @@ def test_ingest_stream_rewrites_a_partial_progress_append(spark):
     rows = sorted((r.data_date, r.record_position, r.is_date_completed)
                   for r in sinks.read_progress(spark, log).collect())
     assert rows == [(D1, 2, False), (D1, 3, True), (D2, 0, True)]
+
+
+def test_streams_go_on_after_a_restart_with_new_objects(spark):
+    """Every start makes a new workspace, as a new process does."""
+    tables = Workspace(spark, "restart_test")
+    facts, log, marks = (tables.table(name) for name in ("facts", "log", "marks"))
+    sinks.create_fact_table(spark, facts)
+    sinks.create_progress_table(spark, log)
+    cut_off = [(5, 1, D2, 0, 2, '{"rows": [', t(5))]    # made up: D2's page becomes unreadable
+    for arrived in (PAGES[0] + PAGES[1], PAGES[2] + cut_off):
+        source = land(spark, tables, "landed", [arrived], LANDED_PAGES)
+        start_ingest_stream(spark, source, facts, log, tables.folder("facts_ckpt")).awaitTermination()
+        start_page_checkpoint_stream(spark, source, marks, tables.folder("marks_ckpt")).awaitTermination()
+    stored = sorted((r.data_date, r.query, r.clicks) for r in sinks.read_facts(spark, facts).collect())
+    assert stored == [(D1, "a", 6), (D1, "b", 2)]
+    batch = paging.page_checkpoints(paging.landed_page_scan(spark.read.schema(LANDED_PAGES).parquet(source)))
+    spark.catalog.refreshTable(marks)
+    got = sorted(spark.table(marks).select(*batch.columns).collect())
+    assert got == sorted(batch.collect()) and {r.data_date for r in got} == {D1}
+
+
+def test_a_stream_without_its_state_refuses_to_start(spark):
+    ws = Workspace(spark, "lost_state_test")
+    source = land(spark, ws, "landed", PAGES[:1], LANDED_PAGES)
+    start_page_checkpoint_stream(spark, source, ws.table("marks"), ws.folder("ckpt")).awaitTermination()
+    with pytest.raises(ValueError, match="other_marks"):
+        start_page_checkpoint_stream(spark, source, ws.table("other_marks"), ws.folder("ckpt"))
