@@ -20,11 +20,14 @@ dates pending, and the rerun replaces their partitions with identical rows,
 so the end state equals one clean run.  Any failing task fails the run.
 """
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlake.functions.clock import TOKYO, ntz_literal, to_date
 from searchlake.functions.ranking import KEYS
 from searchlake.operators import aggregate, audit, dates, paging, progress
 from searchlake.plans.params import AS_OF_SQL, NOW_SQL, resolve
@@ -43,6 +46,7 @@ class IngestResult:
     checkpoints: DataFrame
     summary: DataFrame
     pages: DataFrame
+    skipped: DataFrame
 
 
 @dataclass
@@ -58,6 +62,14 @@ def clean_progress(spark: SparkSession, progress_table: str, now) -> None:
     sinks.replace_table(spark, progress_table, cleaned)
 
 
+def facts_of_pages(landed: DataFrame, pages: DataFrame, now) -> DataFrame:
+    """The fact rows of the landed ``pages`` (``fetch_id`` and the page's keys),
+    stamped with ``now``. Copies of one landing count once."""
+    landings = landed.join(pages.select(*PAGE_KEYS, "fetch_id"), [*PAGE_KEYS, "fetch_id"], "left_semi")
+    bodies = latest_landed_pages(landings, ("body",), False).select(*PAGE_KEYS, "body")
+    return aggregate.shape_fact_rows(aggregate.daily_search_aggregate(decode_records(bodies)), now)
+
+
 def plan_run(spark: SparkSession, ws: Workspace, sites: DataFrame, landed: DataFrame,
              progress_log: DataFrame, as_of, now, days: int | None = None,
              run: str = "run") -> IngestPlan:
@@ -73,14 +85,7 @@ def plan_run(spark: SparkSession, ws: Workspace, sites: DataFrame, landed: DataF
     pages = ws.save(kept, f"{run}_pages")
     skipped_t = ws.save(skipped, f"{run}_skipped")
 
-    kept_pages = spark.table(pages)
-    # The kept landings themselves; copies of one fetch_id collapse to one row.
-    kept_landings = landed.join(kept_pages.select(*PAGE_KEYS, "fetch_id"),
-                                [*PAGE_KEYS, "fetch_id"], "left_semi")
-    bodies = latest_landed_pages(kept_landings, ("body",), False).select(*PAGE_KEYS, "body")
-    raw = decode_records(bodies)
-    facts = aggregate.shape_fact_rows(aggregate.daily_search_aggregate(raw), now)
-    facts_t = ws.save(facts, f"{run}_facts")
+    facts_t = ws.save(facts_of_pages(landed, spark.table(pages), now), f"{run}_facts")
     return IngestPlan(pages=pages, skipped=skipped_t, facts=facts_t)
 
 
@@ -122,7 +127,7 @@ def result_of(spark: SparkSession, plan: IngestPlan) -> IngestResult:
     checkpoints = paging.page_checkpoints(pages)
     summary = audit.run_summary(checkpoints, spark.table(plan.skipped))
     return IngestResult(facts=spark.table(plan.facts), checkpoints=checkpoints,
-                        summary=summary, pages=pages)
+                        summary=summary, pages=pages, skipped=spark.table(plan.skipped))
 
 
 def run_ingest(spark: SparkSession, ws: Workspace, sites: DataFrame, landed: DataFrame,
@@ -169,6 +174,60 @@ def run_summary(spark: SparkSession, tables_dir: str, as_of=None, now=None) -> D
     return _ingest(spark, tables_dir, "run_summary", as_of, now, None).summary
 
 
+def continue_ingest(spark: SparkSession, tables_dir: str, fact_table: str, progress_table: str,
+                    as_of=None, now=None, days: int | None = None) -> DataFrame:
+    """The daily run on permanent tables, named in the catalog: each run goes on from
+    what the last one stored. Tables that don't exist yet are created. Returns the summary."""
+    as_of, now = resolve(spark, tables_dir, as_of, now)
+    if not sinks.table_exists(spark, fact_table):
+        sinks.create_fact_table(spark, fact_table)
+    if not sinks.table_exists(spark, progress_table):
+        sinks.create_progress_table(spark, progress_table)
+    t = Tables(spark, tables_dir)
+    return run_ingest(spark, Workspace(spark, "continue_ingest"), t.sites, t.landed_pages, fact_table,
+                      progress_table, as_of, now, None if days is None else int(days)).summary
+
+
+DAILY_RUN_TIME = dt.time(8, 45)
+
+
+def run_days(spark: SparkSession, ws: Workspace, sites: DataFrame, landed: DataFrame, fact_table: str,
+             progress_table: str, first_run: dt.date, last_run: dt.date) -> DataFrame:
+    """One daily run for each day from ``first_run`` to ``last_run``, at 08:45 Tokyo
+    time and on what had landed by then. Facts and progress stay in the given tables,
+    so a later call, also in a new process, goes on from there.
+
+    Returns per run and date whether it was fetched or skipped as completed."""
+    runs = []
+    for n in range((last_run - first_run).days + 1):
+        day = first_run + dt.timedelta(n)
+        now = dt.datetime.combine(day, DAILY_RUN_TIME, TOKYO)
+        seen = landed.where(F.col("fetched_at") < F.timestamp_seconds(F.lit(int(now.timestamp()))))
+        result = run_ingest(spark, ws, sites, seen, fact_table, progress_table, day, now, run=f"run_{day:%Y%m%d}")
+        fetched = result.pages.groupBy(*KEYS).agg(
+            F.lit("fetched").alias("status"), F.sum("row_count").cast("long").alias("records"),
+            F.max(F.col("row_count") < F.col("row_limit")).alias("completed"))
+        skipped = result.skipped.select(*KEYS, F.lit("skipped").alias("status"), F.lit(0).cast("long").alias("records"),
+                                        F.lit(True).alias("completed"))
+        runs.append(fetched.unionByName(skipped).select(F.lit(day).alias("run_date"), "*"))
+    return reduce(DataFrame.unionByName, runs)
+
+
+def consecutive_daily_runs(spark: SparkSession, tables_dir: str, first_run=None, last_run=None) -> DataFrame:
+    """A week of daily runs, each going on from what the last one left; by default
+    they end two days after the newest landed date. The first finds no facts and the
+    progress logged before it."""
+    last_run = to_date(last_run) if last_run else resolve(spark, tables_dir)[0] + dt.timedelta(1)
+    first_run = to_date(first_run) if first_run else last_run - dt.timedelta(6)
+    t = Tables(spark, tables_dir)
+    ws = Workspace(spark, "consecutive_runs")
+    facts, log = ws.table("search_facts"), ws.table("progress_log")
+    sinks.create_fact_table(spark, facts)
+    start = ntz_literal(dt.datetime.combine(first_run, DAILY_RUN_TIME))
+    sinks.create_progress_table(spark, log, t.progress_log.where(F.col("updated_at") < start))
+    return run_days(spark, ws, t.sites, t.landed_pages, facts, log, first_run, last_run)
+
+
 def load_page(spark: SparkSession, landed: DataFrame, fact_table: str, site_id: int,
               data_date, start_row: int, now, end_date=None) -> DataFrame:
     """Load one page of one date at ``start_row`` and append its aggregated

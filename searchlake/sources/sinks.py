@@ -127,7 +127,12 @@ def append_progress(spark: SparkSession, checkpoints: DataFrame, table: str, now
 
 
 def _rename(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a table. The files move with it, but not every catalog then corrects where
+    its partitions lie, so these are registered anew."""
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(old))
     spark.sql(f"ALTER TABLE {old} RENAME TO {new.split('.')[-1]}")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {new} SYNC PARTITIONS")
 
 
 def replace_table(spark: SparkSession, table: str, rows: DataFrame,
