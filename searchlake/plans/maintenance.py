@@ -184,7 +184,8 @@ def finalize_table_swap(spark: SparkSession, tables_dir: str, when=None) -> Data
     staged = ws.table("progress_log_staged")
     sinks.create_progress_table(spark, staged,
                                 progress.compact_progress(read_table(spark, tables_dir, "progress_log")))
-    dates = sinks.read_progress(spark, live).select("site_id", "data_date").distinct().count()
+    dates = (sinks.read_progress(spark, live).where("data_date is not null and record_position > 0")
+             .select("site_id", "data_date").distinct().count())
     sinks.swap_tables(spark, live, staged, dates, when)
     return sinks.read_progress(spark, live)
 
