@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from searchlake.llm.text_arrays import (BLOCK_BYTES, FOLDED_VALUES, LETTERS_DIGITS, Block, SpanHash, blocks,
-                                        find_words, sequences)
+from searchlake.llm.text_arrays import (BLOCK_BYTES, FOLDED_VALUES, Block, SpanHash, blocks, find_letter_words,
+                                        sequences)
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -49,7 +49,7 @@ def index_items(rows, min_containment: float) -> list[Items]:
     found = defaultdict(lambda: ([], [], defaultdict(list), set()))
     for item_id, text in rows:
         data = np.frombuffer((text or "").encode().lower(), np.uint8)
-        words = find_words(Block(None, data, np.array([0, len(data)])), LETTERS_DIGITS)
+        words = find_letter_words(Block(None, data, np.array([0, len(data)])))
         n = min(SHINGLE_WORDS, len(words.start))
         if not n:
             continue
@@ -79,7 +79,7 @@ def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 def match_block(block: Block, index: list[Items], min_containment: float):
     """``(row, item_id, item shingles, shared shingles)`` of the items that the
     block's texts contain."""
-    words = find_words(block, LETTERS_DIGITS)
+    words = find_letter_words(block)
     ids = SpanHash(block.data, FOLDED_VALUES)(words.start, words.end)
     text_of = words.text_of
     for items in index:
@@ -122,8 +122,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, min_containment: floa
     """One row for each row of ``docs`` and test item it contains: ``doc_id``,
     ``item_id``, ``n_shingles`` of the item, ``n_shared`` and ``containment``.
 
-    Words are runs of letters and digits without regard to case; shingles have
-    five words, and a document contains an item that shares at least
+    Words are runs of letters and digits without regard to the case of A to Z, or
+    single characters in scripts without spaces; shingles have five words, and a document contains an item that shares at least
     ``min_containment`` of its distinct shingles, anywhere in the whole text.
     Items of fewer words count as one shingle; null, empty and repeated items add
     nothing. Documents without an item, null and empty ones too, have no row.

@@ -5,6 +5,7 @@ hashes of words, lines and word sequences are found for thousands of documents
 at once. Every function sees whole texts; blocks only group documents.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -105,10 +106,34 @@ class SpanHash:
 def find_words(block: Block, in_word: np.ndarray) -> Words:
     """Maximal runs of bytes for which ``in_word`` (256 booleans) holds; no
     run crosses texts."""
-    inside = in_word[block.data]
+    return _runs(block, in_word[block.data], np.zeros(0, np.int64))
+
+
+def find_letter_words(block: Block) -> Words:
+    """Runs of letters, their marks and digits of any script; in scripts that put no
+    spaces between words, every character is a word."""
+    size = len(block.data)
+    data = np.concatenate([block.data, np.zeros(3, np.uint8)])
+    kinds = _character_kinds()
+    kind = np.where(data < 128, kinds[data], 0)
+    lead = np.flatnonzero(data >= 0xC0)
+    length = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    code = data[lead].astype(np.int32) & (0x7F >> length)
+    for k in range(1, 4):
+        code = np.where(length > k, code << 6 | data[lead + k] & 0x3F, code)
+    for k in range(4):
+        kind[lead[length > k] + k] = kinds[code[length > k]]
+    alone = kinds[code] == ALONE
+    cuts = np.concatenate([lead[alone], (lead + length)[alone]])
+    return _runs(block, kind[:size] > 0, cuts[(cuts > 0) & (cuts < size)])
+
+
+def _runs(block: Block, inside: np.ndarray, cuts: np.ndarray) -> Words:
+    """The runs of bytes ``inside`` words; a run is also cut before each of ``cuts``."""
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
+    begins[cuts], ends[cuts - 1] = inside[cuts], inside[cuts - 1]
     filled = np.diff(block.offsets) > 0
     first, last = block.offsets[:-1][filled], block.offsets[1:][filled] - 1
     begins[first], ends[last] = inside[first], inside[last]
@@ -133,5 +158,18 @@ def sequences(words: Words, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[32, 9, 10, 11, 12, 13]] = False
 
-LETTERS_DIGITS = np.zeros(256, bool)  # ASCII letters and digits, and all of other scripts
-LETTERS_DIGITS[48:58] = LETTERS_DIGITS[65:91] = LETTERS_DIGITS[97:123] = LETTERS_DIGITS[128:] = True
+IN_WORD, ALONE = 1, 2
+# Thai and Lao, Myanmar, Khmer, Tai scripts, kana, Chinese characters
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007),
+            (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAADF),
+            (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF)]
+
+
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """For every code point 0 (between words), ``IN_WORD`` or ``ALONE``."""
+    kinds = np.zeros(1 << 21, np.uint8)
+    kinds[:0x110000] = [unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)]
+    for first, last in UNSPACED:
+        kinds[first:last + 1] *= ALONE
+    return kinds

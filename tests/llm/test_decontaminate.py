@@ -4,15 +4,19 @@ from searchlake.llm.decontaminate import contained_items, sketch_length
 from tests.llm.samples import documents, texts
 
 
+def words_of(text):
+    return re.findall(r"[\u3040-\u30ff\u4e00-\u9fff]|[^\W_\u3040-\u30ff\u4e00-\u9fff]+", (text or "").encode().lower().decode())
+
+
 def shingles(text, n):
-    words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+    words = words_of(text)
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
 
 
 def expected(docs, items):
     out = []
     for item_id, text in set(items):
-        words = len(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+        words = len(words_of(text))
         n = min(5, words)
         own = shingles(text, n) if n else set()
         for doc_id, doc in docs:
@@ -40,6 +44,15 @@ def test_equals_all_pairs(spark):
         assert sorted(map(tuple, got.collect()), key=str) == want
 
 
+def test_items_inside_longer_sentences_of_any_script(spark):
+    items = ["哪一条河流是世界上最长的河流", "最も高い山はどこですか", "какая река самая длинная в мире"]
+    texts = ["昨天老师问我们哪一条河流是世界上最长的河流，没有人知道。", "先生は「日本で最も高い山はどこですか」と聞いた。",
+             "Учитель спросил:«какая река самая длинная в мире»—и ушёл", "昨天没有人知道河流在哪里。"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contained_items(documents(spark, texts), bench).select("doc_id", "item_id").dropna().distinct().collect()
+    assert sorted(map(tuple, found)) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert contained_items(documents(spark), bench).count() == 0
