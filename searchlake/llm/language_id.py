@@ -185,9 +185,10 @@ def identify_languages(docs: DataFrame, model: Model | None, label: str = "lang_
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no language, judged by a network that
-    learned from the labels of ``docs``. Without labels, all stay."""
+    learned from the labels of ``docs``. With or without labels, these are the null
+    texts and those without a letter."""
     model = learn(docs)
     if model is None:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, model, "found_language_", "found_score_")
     return found.where(F.col("found_language_") != UNKNOWN).drop("found_language_", "found_score_")

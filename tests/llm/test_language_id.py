@@ -32,7 +32,7 @@ def test_texts_without_a_letter_and_without_labels(spark):
     docs = documents(spark, [None, "", " 12 … \n", "é", "words", "x" * 300_000]).withColumn("score", F.lit("an own column"))
     assert learn(docs) is None
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
-    assert in_known_languages(docs).count() == docs.count()
+    assert sorted(r.doc_id for r in in_known_languages(docs).collect()) == [3, 4, 5]
     model = train([b"words", b"other"], ["a", "b"])
     found = [(r.lang_pred in "ab", r.score > 0) for r in identify_languages(docs, model).orderBy("doc_id").collect()]
     assert found == [(False, False)] * 5 + [(True, True)] * 3
