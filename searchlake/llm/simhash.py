@@ -1,5 +1,5 @@
 """Near-duplicates by SimHash: documents whose 64-bit fingerprints differ in
-few bits, found with multi-index hashing and joined to groups."""
+few bits, found in one table of halfway fingerprints and joined to groups."""
 
 import numpy as np
 import pyarrow as pa
@@ -46,18 +46,17 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, fp long")
 
 
-def _flips(max_distance: int, segments: int) -> list[int]:
+def _flips(max_distance: int) -> list[int]:
     """Bit masks that lead from a fingerprint to all table entries it is filed
-    under: the ball of half the distance, put together from one ball for each
-    segment. Masks are signed longs, the empty one included."""
-    width = BITS // segments
+    under: the ball of half the distance. Masks are signed longs, the empty one
+    included."""
     balls = {0}
     for _ in range(max_distance // 2):
-        balls |= {m ^ (1 << (s * width + k)) for m in balls for s in range(segments) for k in range(width)}
+        balls |= {m ^ (1 << k) for m in balls for k in range(BITS)}
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in sorted(balls)]
 
 
-def near_links(distinct: DataFrame, max_distance: int = 2, segments: int = 4) -> DataFrame:
+def near_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints ``fp`` of ``distinct`` (no
     repeats) that differ in at most ``max_distance`` bits (even).
 
@@ -67,7 +66,7 @@ def near_links(distinct: DataFrame, max_distance: int = 2, segments: int = 4) ->
     the entry's least connects the same groups as all pairs would."""
     if max_distance % 2 or not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be 0, 2 or 4")
-    flips = F.array(*[F.lit(m).cast("long") for m in _flips(max_distance, segments)])
+    flips = F.array(*[F.lit(m).cast("long") for m in _flips(max_distance)])
     filed = distinct.select("fp", F.explode(F.transform(flips, lambda m: m.bitwiseXOR(F.col("fp")))).alias("entry"))
     least = F.min("fp").over(Window.partitionBy("entry"))
     return (filed.select(F.col("fp").alias("a"), least.alias("b"))
