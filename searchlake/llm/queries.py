@@ -2,6 +2,7 @@
 ``(spark, tables_dir)`` and covers all rows and whole texts."""
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from searchlake.llm.mixing import mix_documents
 from searchlake.llm.sharding import shard_documents
 from searchlake.llm.simhash import near_duplicate_groups
 from searchlake.llm.token_counts import count_with_edits, read_ranks
+from searchlake.llm.token_files import read_token_ids, write_token_ids
 from searchlake.llm.url_rules import judge_urls
+from searchlake.sources.workspace import shared_root
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -81,3 +84,13 @@ def token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None =
 def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find passages of 50 words or more that documents share with small changes."""
     return shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compressed files in the shared folder, and
+    read every document's place, length and checksum back from them. ``tokenizer`` is a
+    JSON file; the default lies in ``TOKENIZER_DIR``."""
+    path = f"{shared_root(spark)}/searchlake/token-ids-{uuid.uuid4().hex}"
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as definition:
+        write_token_ids(_table(spark, tables_dir, "documents"), definition.read(), path)
+    return read_token_ids(spark, path).select("doc_id", "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
