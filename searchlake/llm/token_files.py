@@ -8,6 +8,7 @@ plane are much alike, so each plane is compressed by itself.
 A file's rows are its chunks: the planes of one block and an index of the documents
 in it. The index alone tells where a document lies, and any chunk decodes by itself."""
 
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from searchlake.llm.text_arrays import NOT_SPACE, Block, blocks
 
 BLOCK_IDS = 1 << 16
 LEVEL = 3
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 CHUNK = "part int, first long, n int, planes array<binary>, doc_ids array<{id}>, starts array<long>, lengths array<long>"
 
 
@@ -109,6 +110,12 @@ class Encoder:
         return np.insert(flat[source], text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The vocabulary is large, so a worker's tasks share it."""
+    return Encoder(definition)
+
+
 def to_planes(ids: np.ndarray) -> list[bytes]:
     pack = zstandard.ZstdCompressor(level=LEVEL).compress
     return [pack(plane.tobytes()) for plane in ids.astype("<u4").view(np.uint8).reshape(-1, 4).T]
@@ -158,7 +165,7 @@ def write_token_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0,
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        encode, part, held = Encoder(sent.value), TaskContext.get().partitionId(), None
+        encode, part, held = _encoder(sent.value), TaskContext.get().partitionId(), None
         for block in blocks(batches, "text", BLOCK_BYTES):
             doc_ids, none = block.rows.column(0), np.zeros(0, np.int64)
             held = (held or Held(0, np.zeros(0, np.uint32), doc_ids[:0], none, none)).plus(doc_ids, *encode(block, end_id))
