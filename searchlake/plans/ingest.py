@@ -35,7 +35,7 @@ from searchlake.plans.expected_sql import (NORMALIZED_SQL, cleaned_progress_sql,
                                             kept_pages_sql,
                                             window_sql)
 from searchlake.sources import sinks
-from searchlake.sources.landed import PAGE_KEYS, decode_records, latest_landed_pages
+from searchlake.sources.landed import PAGE_KEYS, current_landings, decode_records
 from searchlake.sources.tables import Tables
 from searchlake.sources.workspace import Workspace
 
@@ -65,8 +65,8 @@ def clean_progress(spark: SparkSession, progress_table: str, now) -> None:
 def facts_of_pages(landed: DataFrame, pages: DataFrame, now) -> DataFrame:
     """The fact rows of the landed ``pages`` (``fetch_id`` and the page's keys),
     stamped with ``now``. Copies of one landing count once."""
-    landings = landed.join(pages.select(*PAGE_KEYS, "fetch_id"), [*PAGE_KEYS, "fetch_id"], "left_semi")
-    bodies = latest_landed_pages(landings, ("body",), False).select(*PAGE_KEYS, "body")
+    bodies = (current_landings(landed).join(pages.select(*PAGE_KEYS, "fetch_id"), [*PAGE_KEYS, "fetch_id"], "left_semi")
+              .select(*PAGE_KEYS, "body"))
     return aggregate.shape_fact_rows(aggregate.daily_search_aggregate(decode_records(bodies)), now)
 
 
@@ -237,7 +237,7 @@ def load_page(spark: SparkSession, landed: DataFrame, fact_table: str, site_id:
     page = landed.where((F.col("site_id") == F.lit(site_id))
                         & (F.col("data_date") == date_literal(data_date))
                         & (F.col("start_row") == F.lit(start_row)))
-    raw = decode_records(latest_landed_pages(page, ("body",), False).select(*PAGE_KEYS, "body"))
+    raw = decode_records(current_landings(page).select(*PAGE_KEYS, "body"))
     rows = aggregate.shape_fact_rows(aggregate.daily_search_aggregate(raw), now)
     rows.select(*spark.table(fact_table).columns).write.insertInto(fact_table)
     return rows

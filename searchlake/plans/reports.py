@@ -54,9 +54,7 @@ def quarantine_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame
     landed = Tables(spark, tables_dir).landed_pages
     ws = Workspace(spark, "quarantine")
     faults = ws.save(landed_src.quarantine_malformed_rows(landed), "quarantine")
-    faulty = spark.table(faults).select("site_id", "data_date", (F.col("start_row") + F.col("element")).alias("row_index"))
-    ws.save(landed_src.decode_landed_pages(landed).join(faulty, ["site_id", "data_date", "row_index"], "left_anti"),
-            "raw_rows")
+    ws.save(landed_src.rows_without_faults(landed, spark.table(faults)), "raw_rows")
     return spark.table(faults)
 
 
@@ -179,7 +177,7 @@ FROM ({NORMALIZED_SQL}) GROUP BY site_id, data_date, query, url"""
 def per_page_search_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate within each landed page, as stored page by page."""
     raw = landed_src.decode_records(
-        landed_src.latest_landed_pages(Tables(spark, tables_dir).landed_pages, ("body",), False)
+        landed_src.current_landings(Tables(spark, tables_dir).landed_pages)
         .select("site_id", "data_date", "start_row", "body"))
     return aggregate.per_page_search_aggregate(raw)
 

@@ -45,15 +45,6 @@ PROGRESS = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
 
-# One element of a response body's "rows" array.  Metrics are read as text
-# so that 12, 12.0 and "12" all survive parsing; they are cast afterwards.
-RECORD = T.StructType([
-    T.StructField("keys", T.ArrayType(T.StringType())),
-    T.StructField("clicks", T.StringType()),
-    T.StructField("impressions", T.StringType()),
-    T.StructField("position", T.StringType()),
-])
-
 TABLES = {
     "sites": SITES,
     "landed_pages": LANDED_PAGES,

@@ -7,11 +7,13 @@ every reader first keeps the latest landing of each (site_id, data_date,
 start_row).
 """
 
+from functools import reduce
+from operator import or_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from searchlake import schemas
-
 PAGE_KEYS = ["site_id", "data_date", "start_row"]
 
 
@@ -33,37 +35,69 @@ def latest_landed_pages(landed: DataFrame, payload: tuple[str, ...] = ("row_limi
             .select(*cols, *(["landings"] if with_landings else [])))
 
 
+# So many places of replaced landings are sent to every task; more are matched by a shuffle.
+MOST_REPLACED = 1 << 18
+
+
+def current_landings(landed: DataFrame) -> DataFrame:
+    """The rows of ``landed`` that are the latest landing of their page, left where they
+    lie: which ones is decided on their keys, times and places in the files, so bodies
+    are read once and not moved. Of copies of one landing, one stays.
+
+    Looks at the landings' metadata at once. Only rows that don't come from files, or
+    more than ``MOST_REPLACED`` replaced landings, make bodies move."""
+    try:
+        at = landed.select(*PAGE_KEYS, F.struct("fetched_at", "fetch_id", "_metadata.file_path", "_metadata.row_index").alias("at"))
+    except AnalysisException:  # no files
+        return latest_landed_pages(landed, tuple(c for c in landed.columns if c not in {*PAGE_KEYS, "fetch_id", "fetched_at"}),
+                                   False).select(*landed.columns)
+    latest = at.groupBy(*PAGE_KEYS).agg(F.max("at").alias("latest"), F.count("*").alias("n")).where("n > 1")
+    replaced = at.join(latest, PAGE_KEYS).where("at != latest").select("at.file_path", "at.row_index")
+    known = replaced.limit(MOST_REPLACED + 1).collect()
+    if not known:
+        return landed
+    if len(known) <= MOST_REPLACED:
+        replaced = F.broadcast(landed.sparkSession.createDataFrame(known, replaced.schema))
+    place = (F.col("_metadata.file_path") == replaced["file_path"]) & (F.col("_metadata.row_index") == replaced["row_index"])
+    return landed.join(replaced, place, "left_anti")
+
+
 def rows_of(pages: DataFrame) -> DataFrame:
-    """Add ``valid`` (the body is a JSON object and nothing else), ``rows`` (the
-    text of its rows array) and ``n`` (the array's elements; 0 when ``rows`` is
-    absent or no array, null when the body is invalid).
+    """``pages`` with ``rows``, the records of each body as an array of variants: empty
+    when the body has none, null when it is not a JSON object and nothing else.
 
-    This is the one rule that sizing, decoding and quarantine share. The body is
-    read as the first of two array elements, so text after it shows; its records
-    stay text, so an odd record can't spoil its page."""
+    This is the one rule that sizing, decoding and quarantine share, and the only place
+    where bodies are parsed. A body is read as the first of two array elements, so text
+    after it shows; an odd record can't spoil its page."""
     both = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',{"rows":"end"}]')),
-                       "array<struct<rows:string>>", {"allowSingleQuotes": "false"})
-    valid = (F.size(both) == 2) & F.get(both, 0).isNotNull() & (F.get(both, 1)["rows"] == "end")
-    return (pages.withColumn("valid", F.coalesce(valid, F.lit(False)))
-            .withColumn("rows", F.when(F.col("valid"), F.get(both, 0)["rows"]))
-            .withColumn("n", F.when(F.col("valid"), F.coalesce(F.json_array_length("rows"), F.lit(0)).cast("long"))))
+                       "array<struct<rows:variant>>", {"allowSingleQuotes": "false"})
+    body, end = F.get("_both", F.lit(0)), F.get("_both", F.lit(1))
+    valid = (F.size("_both") == 2) & body.isNotNull() & (F.try_variant_get(end["rows"], "$", "string") == "end")
+    rows = F.coalesce(F.try_variant_get(body["rows"], "$", "array<variant>"), F.array().cast("array<variant>"))
+    return pages.withColumn("_both", both).withColumn("rows", F.when(valid, rows)).drop("_both")
 
 
-def _records(sized: DataFrame, *columns) -> DataFrame:
-    """One row per array element: its index ``_i`` and its text ``_r``."""
-    return (sized.where("n > 0")
-            .select(*columns, F.posexplode(F.from_json("rows", "array<string>")).alias("_i", "_r")))
+def _records(parsed: DataFrame, *columns) -> DataFrame:
+    """One row per record: its index ``_i`` and the record ``_r``."""
+    # The outer form, as the inner one would parse the bodies once more to filter them.
+    return parsed.select(*columns, F.posexplode_outer("rows").alias("_i", "_r")).where("_i is not null")
 
 
 def page_sizes(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Page metadata for paging decisions: keys, fetch_id, row_limit, valid, n
-    (plus the ``extra`` columns)."""
-    return rows_of(pages).select("fetch_id", *PAGE_KEYS, "row_limit", *extra, "valid", "n")
+    """Page metadata for paging decisions: keys, fetch_id, row_limit, valid (the body is a
+    JSON object) and n, its number of records (plus the ``extra`` columns)."""
+    n = F.when(F.col("rows").isNotNull(), F.size("rows").cast("long"))
+    return (rows_of(pages).select("fetch_id", *PAGE_KEYS, "row_limit", *extra, n.alias("n"))
+            .select("fetch_id", *PAGE_KEYS, "row_limit", *extra, F.col("n").isNotNull().alias("valid"), "n"))
+
+
+def _field(name: str, kind: str) -> Column:
+    return F.try_variant_get("_r", f"$.{name}", kind)
 
 
-def _count(value: Column) -> Column:
+def _count(name: str) -> Column:
     """A reported count as an integer: 10 and 10.0 give 10, absent or null 0."""
-    return F.coalesce(value.try_cast("double").try_cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(_field(name, "double").try_cast("long"), F.lit(0).cast("long"))
 
 
 def decode_records(pages: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -80,26 +114,22 @@ def decode_records(pages: DataFrame, observation: Observation | None = None) ->
     if observation is not None:
         parsed = parsed.observe(observation,
                                 F.count(F.lit(1)).alias("bodies"),
-                                F.count_if(~F.col("valid")).alias("invalid_bodies"))
-    extra = [c for c in ("page_start",) if c in pages.columns]
-    exploded = (_records(parsed, "site_id", "data_date", "start_row", *extra)
-                .withColumn("_r", F.from_json("_r", schemas.RECORD)))
-    return exploded.select(
+                                F.count_if(F.col("rows").isNull()).alias("invalid_bodies"))
+    return _records(parsed, *PAGE_KEYS).select(
         "site_id", "data_date",
         (F.col("start_row") + F.col("_i")).alias("row_index"),
-        F.get(F.col("_r.keys"), 0).alias("query"),
-        F.get(F.col("_r.keys"), 1).alias("page"),
-        _count(F.col("_r.clicks")).alias("clicks"),
-        _count(F.col("_r.impressions")).alias("impressions"),
-        F.coalesce(F.col("_r.position").try_cast("double"), F.lit(0.0)).alias("position"),
+        _field("keys[0]", "string").alias("query"),
+        _field("keys[1]", "string").alias("page"),
+        _count("clicks").alias("clicks"),
+        _count("impressions").alias("impressions"),
+        F.coalesce(_field("position", "double"), F.lit(0.0)).alias("position"),
         "start_row",
     )
 
 
 def decode_landed_pages(landed: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Raw records of the latest landing of every landed page."""
-    latest = latest_landed_pages(landed, ("body",), False).select(*PAGE_KEYS, "body")
-    return decode_records(latest, observation).drop("start_row")
+    return decode_records(current_landings(landed).select(*PAGE_KEYS, "body"), observation).drop("start_row")
 
 
 # Validation of landed bodies ------------------------------------------------
@@ -113,38 +143,31 @@ def quarantine_malformed_rows(landed: DataFrame) -> DataFrame:
     Reasons: ``bad_body`` (element -1) when the body is not a JSON object;
     per record ``short_keys`` (keys absent or under two entries),
     ``null_metric`` (a metric present as null), ``fractional_count`` (clicks
-    or impressions not whole) and ``negative`` (a metric below 0).  Records
-    are read as maps so that a metric present as null is told apart from an
-    absent one.
+    or impressions not whole) and ``negative`` (a metric below 0).  An absent
+    metric is no fault.
     """
-    latest = latest_landed_pages(landed, ("body",), False)
-    pages = rows_of(latest)
-    bad = (pages.where(~F.col("valid"))
+    pages = rows_of(current_landings(landed).select("fetch_id", *PAGE_KEYS, "body"))
+    bad = (pages.where(F.col("rows").isNull())
            .select("fetch_id", *PAGE_KEYS, F.lit(-1).cast("long").alias("element"),
                    F.lit("bad_body").alias("reason")))
-    recs = (_records(pages, "fetch_id", *PAGE_KEYS)
-            .select("fetch_id", *PAGE_KEYS, F.col("_i").alias("element"),
-                    F.from_json("_r", "map<string,string>").alias("m")))
-    m = F.col("m")
-
-    def num(k):
-        return m[k].try_cast("double")
-
-    key_count = F.json_array_length(m["keys"])
-    null_metric = F.exists(F.array(*[F.lit(k) for k in _METRICS]),
-                           lambda k: F.map_contains_key(m, k) & m[k].isNull())
-    fractional = F.lit(False)
-    for k in ("clicks", "impressions"):
-        fractional = fractional | F.coalesce(num(k) != F.floor(num(k)), F.lit(False))
-    negative = F.lit(False)
-    for k in _METRICS:
-        negative = negative | F.coalesce(num(k) < 0, F.lit(False))
-    reasons = F.array(
-        F.when(F.coalesce(key_count, F.lit(0)) < 2, F.lit("short_keys")),
-        F.when(null_metric, F.lit("null_metric")),
-        F.when(fractional, F.lit("fractional_count")),
-        F.when(negative, F.lit("negative")),
-    )
-    faults = (recs.select("fetch_id", *PAGE_KEYS, F.col("element").cast("long").alias("element"),
-                          F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")))
+    null = [F.coalesce(F.is_variant_null(_field(k, "variant")), F.lit(False)) for k in _METRICS]
+    value = {k: _field(k, "double") for k in _METRICS}
+    fractional = [F.coalesce(value[k] != F.floor(value[k]), F.lit(False)) for k in ("clicks", "impressions")]
+    negative = [F.coalesce(value[k] < 0, F.lit(False)) for k in _METRICS]
+    keys = F.coalesce(F.size(_field("keys", "array<variant>")), F.lit(0))
+    reasons = F.array(*[F.when(fault, F.lit(reason)) for fault, reason in [
+        (keys < 2, "short_keys"), (reduce(or_, null), "null_metric"),
+        (reduce(or_, fractional), "fractional_count"), (reduce(or_, negative), "negative")]])
+    faults = (_records(pages, "fetch_id", *PAGE_KEYS)
+              .select("fetch_id", *PAGE_KEYS, F.col("_i").cast("long").alias("element"),
+                      F.explode(F.array_compact(reasons)).alias("reason")))
     return bad.unionByName(faults)
+
+
+def rows_without_faults(landed: DataFrame, faults: DataFrame) -> DataFrame:
+    """Raw records that ``faults`` (of ``quarantine_malformed_rows``) doesn't name. A page
+    with an unreadable body has none, and takes none from its neighbours."""
+    record = F.col("row_index") - F.col("start_row")
+    named = faults.where("element >= 0").select(*PAGE_KEYS, "element").distinct()
+    return (decode_records(current_landings(landed).select(*PAGE_KEYS, "body")).withColumn("element", record)
+            .join(named, [*PAGE_KEYS, "element"], "left_anti").drop("start_row", "element"))

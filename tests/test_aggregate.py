@@ -6,7 +6,7 @@ from searchlake.operators.aggregate import (daily_search_aggregate, per_page_sea
                                             shape_fact_rows)
 from searchlake.sources.landed import decode_records
 
-U = "https://example.com/info/entry"
+U = "https://shop.test/catalogue"
 D = dt.date(2024, 1, 1)
 
 
@@ -16,10 +16,10 @@ def page(spark, bodies):
 
 
 THREE_RECORDS = (
-    '{"rows":[{"keys":["query1","%s/843?param=value1"],"clicks":10,"impressions":100,"position":1.5},'
-    '{"keys":["query1","%s/843?param=value2"],"clicks":20,"impressions":200,"position":2.0},'
-    '{"keys":["query2","%s/844"],"clicks":5,"impressions":50,"position":3.0}]}' % (U, U, U))
-EXTRA_ROW = '{"rows":[{"keys":["query1","%s/843#top"],"impressions":7}]}' % U
+    '{"rows":[{"keys":["red kettle","%s/kettles?colour=red"],"clicks":4,"impressions":60,"position":4.0},'
+    '{"keys":["teapot","%s/teapots"],"clicks":9,"impressions":90,"position":2.5},'
+    '{"keys":["red kettle","%s/kettles?sort=price"],"clicks":1,"impressions":15,"position":1.0}]}' % (U, U, U))
+EXTRA_ROW = '{"rows":[{"keys":["red kettle","%s/kettles#reviews"],"impressions":7}]}' % U
 
 
 def result(df):
@@ -30,13 +30,13 @@ def result(df):
 def test_three_records_become_two(spark):
     raw = decode_records(page(spark, [(0, THREE_RECORDS)]))
     assert result(daily_search_aggregate(raw)) == [
-        ("query1", f"{U}/843", 30, 300, 1.75), ("query2", f"{U}/844", 5, 50, 3.0)]
+        ("red kettle", f"{U}/kettles", 5, 75, 2.5), ("teapot", f"{U}/teapots", 9, 90, 2.5)]
 
 
 def test_missing_metrics_count_as_zero(spark):
     raw = decode_records(page(spark, [(0, THREE_RECORDS), (3, EXTRA_ROW)]))
     assert result(daily_search_aggregate(raw)) == [
-        ("query1", f"{U}/843", 30, 307, round(3.5 / 3, 9)), ("query2", f"{U}/844", 5, 50, 3.0)]
+        ("red kettle", f"{U}/kettles", 5, 82, round(5 / 3, 9)), ("teapot", f"{U}/teapots", 9, 90, 2.5)]
 
 
 def test_per_page_keeps_page_boundaries(spark):
@@ -44,8 +44,8 @@ def test_per_page_keeps_page_boundaries(spark):
     per_page = per_page_search_aggregate(raw)
     got = sorted((r.page_start, r.query, r.url, r.clicks, r.impressions, r.avg_position)
                  for r in per_page.collect())
-    assert got == [(0, "query1", f"{U}/843", 30, 300, 1.75), (0, "query2", f"{U}/844", 5, 50, 3.0),
-                   (3, "query1", f"{U}/843", 0, 7, 0.0)]
+    assert got == [(0, "red kettle", f"{U}/kettles", 5, 75, 2.5), (0, "teapot", f"{U}/teapots", 9, 90, 2.5),
+                   (3, "red kettle", f"{U}/kettles", 0, 7, 0.0)]
     day = daily_search_aggregate(raw).groupBy().sum("clicks", "impressions").first()
     pages = per_page.groupBy().sum("clicks", "impressions").first()
     assert tuple(day) == tuple(pages)
