@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.page_walk import WALK_SCHEMA, walk_pages
-from searchlake.sources.landed import latest_landed_pages, page_sizes
+from searchlake.sources.landed import latest_landed_pages, page_sizes, reported_count, rows_of
 
 DATE_KEYS = ["site_id", "data_date"]
 
@@ -179,6 +179,16 @@ def page_checkpoints(scan: DataFrame) -> DataFrame:
                        ((n == 0) | (n < F.col("row_limit"))).alias("is_date_completed"))
 
 
+def answers_received(landed: DataFrame) -> DataFrame:
+    """What each landed answer brought: ``row_count`` records with ``clicks`` in all, and
+    whether it ended its date (it has fewer records than asked for)."""
+    clicks = F.aggregate("rows", F.lit(0).cast("long"), lambda total, r: total + reported_count(r, "clicks"))
+    return (rows_of(landed).select(*DATE_KEYS, "start_row", "row_limit",
+                                   F.coalesce(F.size("rows"), F.lit(0)).cast("long").alias("row_count"),
+                                   F.coalesce(clicks, F.lit(0)).alias("clicks"))
+            .withColumn("is_date_completed", F.col("row_count") < F.col("row_limit")))
+
+
 def page_gap_report(landed: DataFrame, requested: DataFrame | None = None) -> DataFrame:
     """Per landed (site_id, data_date) whose sequential read does not
     complete: pages and rows read, the offset the next read must request,

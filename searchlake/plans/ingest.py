@@ -36,6 +36,7 @@ from searchlake.plans.expected_sql import (NORMALIZED_SQL, cleaned_progress_sql,
                                             window_sql)
 from searchlake.sources import sinks
 from searchlake.sources.landed import PAGE_KEYS, current_landings, decode_records
+from searchlake.sources.paged import Fetch, date_requests, land_pages
 from searchlake.sources.tables import Tables
 from searchlake.sources.workspace import Workspace
 
@@ -142,6 +143,19 @@ def run_ingest(spark: SparkSession, ws: Workspace, sites: DataFrame, landed: Dat
     return result_of(spark, plan)
 
 
+def fetch_and_ingest(spark: SparkSession, ws: Workspace, sites: DataFrame, fetch: Fetch, landed_table: str,
+                     fact_table: str, progress_table: str, as_of, now, days: int | None = None,
+                     wait: float = 1.0) -> IngestResult:
+    """A complete run that starts at the source: the pending dates of each site's window
+    are read with ``fetch`` (see ``sources.paged``) and landed in ``landed_table``, then
+    ingested from there. If the run stops later, the next one finds the pages landed, but
+    reads dates that are still pending anew."""
+    clean_progress(spark, progress_table, now)
+    pending = progress.pending_dates(dates.trailing_date_window(sites, as_of, days), sinks.read_progress(spark, progress_table))
+    land_pages(spark, date_requests(pending, sites), fetch, landed_table, wait)
+    return run_ingest(spark, ws, sites, spark.table(landed_table), fact_table, progress_table, as_of, now, days)
+
+
 def prepare_workspace(spark: SparkSession, tables_dir: str, job: str) -> tuple[Workspace, str, str]:
     """A workspace holding a copy of the progress log and an empty fact table."""
     ws = Workspace(spark, job)

@@ -95,9 +95,9 @@ def _field(name: str, kind: str) -> Column:
     return F.try_variant_get("_r", f"$.{name}", kind)
 
 
-def _count(name: str) -> Column:
-    """A reported count as an integer: 10 and 10.0 give 10, absent or null 0."""
-    return F.coalesce(_field(name, "double").try_cast("long"), F.lit(0).cast("long"))
+def reported_count(record: Column | str, name: str) -> Column:
+    """A count of a record as an integer: 10 and 10.0 give 10, absent or null 0."""
+    return F.coalesce(F.try_variant_get(record, f"$.{name}", "double").try_cast("long"), F.lit(0).cast("long"))
 
 
 def decode_records(pages: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -120,8 +120,8 @@ def decode_records(pages: DataFrame, observation: Observation | None = None) ->
         (F.col("start_row") + F.col("_i")).alias("row_index"),
         _field("keys[0]", "string").alias("query"),
         _field("keys[1]", "string").alias("page"),
-        _count("clicks").alias("clicks"),
-        _count("impressions").alias("impressions"),
+        reported_count("_r", "clicks").alias("clicks"),
+        reported_count("_r", "impressions").alias("impressions"),
         F.coalesce(_field("position", "double"), F.lit(0.0)).alias("position"),
         "start_row",
     )
