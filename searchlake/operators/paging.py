@@ -11,8 +11,8 @@ never enter these shuffles.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlake.functions.page_walk import WALK_SCHEMA, walk_pages
 from searchlake.sources.landed import latest_landed_pages, page_sizes, reported_count, rows_of
+from searchlake.sources.workspace import stored
 
 DATE_KEYS = ["site_id", "data_date"]
 
@@ -25,17 +25,14 @@ BLOCK_ROWS = 1 << 22
 def page_metadata(landed: DataFrame, requested: DataFrame | None = None,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Latest landing of each page of the requested dates, with its size
-    and its offset block, hash-partitioned by (site_id, data_date, block).
-
-    That one shuffle is the partitioning every window of the scan needs, so
-    the bodies are parsed once, and a large date is spread over its blocks.
-    """
+    and its offset block. It is written to the shared folder at once: the scan
+    uses it several times, and bodies should be parsed once."""
     if requested is not None:
         landed = landed.join(requested.select(*DATE_KEYS).distinct(), DATE_KEYS, "left_semi")
     # Sized where they are read: bodies stay out of the choice of the latest landing.
     sizes = latest_landed_pages(page_sizes(landed, ("fetched_at",)), ("row_limit", "valid", "n"), False)
     sizes = sizes.withColumn("_block", F.floor(F.col("start_row") / F.lit(block_rows)))
-    return sizes.repartition(*DATE_KEYS, "_block")
+    return stored(sizes, "page-metadata")
 
 
 def landed_page_scan(landed: DataFrame, requested: DataFrame | None = None,
@@ -68,10 +65,8 @@ def scan_pages(meta: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
       block's first page continues the previous block's last page;
     * the block rows are joined back to their pages.
 
-    Dates where a page starts inside an earlier page's rows go through an
-    exact streaming walk over their sorted metadata instead; that branch
-    reads the metadata shuffle directly and is dropped at run time when no
-    date overlaps.
+    Dates where a page starts inside an earlier page's rows are read by
+    ``follow_pages`` instead; whether there are any is looked up at once.
     """
     block = ["site_id", "data_date", "_block"]
     if "_block" not in meta.columns:
@@ -135,19 +130,42 @@ def scan_pages(meta: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
                        .alias("nonempty_before"),
                        "complete"))
     irregular = blocks.where("_irregular").select(*DATE_KEYS).distinct()
-    walked = (meta.where("valid").join(irregular, DATE_KEYS, "left_semi")
-              .select("fetch_id", *DATE_KEYS, "start_row", "row_limit", "n")
-              .repartition(*DATE_KEYS)
-              .sortWithinPartitions(*DATE_KEYS, "start_row")
-              .mapInPandas(walk_pages, WALK_SCHEMA))
-    ended = (walked.groupBy(*DATE_KEYS)
-             .agg(F.max(F.col("n") < F.col("row_limit")).alias("complete")))
-    read = regular.unionByName(walked.join(ended, DATE_KEYS))
+    read = regular
+    if not irregular.isEmpty():
+        read = read.unionByName(follow_pages(meta.where("valid").join(irregular, DATE_KEYS, "left_semi")))
     return read.select("fetch_id", *DATE_KEYS, "start_row", "row_limit",
                        F.col("n").alias("row_count"), "chain_index", "nonempty_before",
                        "complete")
 
 
+def follow_pages(pages: DataFrame) -> DataFrame:
+    """The pages that a sequential read of each date consumes, whatever pages overlap.
+
+    Every full page points to the page that starts where it ends. In each round the
+    pages known to be read pass on their state along the pointers, and the pointers
+    are joined with themselves and so leap twice as far: a read of ``n`` pages takes
+    about log2(n) rounds, and no task holds a whole date."""
+    page = [*DATE_KEYS, "start_row"]
+    pages = pages.select("fetch_id", *page, "row_limit", "n")
+    leaps = (pages.where("n > 0 AND n >= row_limit").select(*page, (F.col("start_row") + F.col("n")).alias("to"))
+             .join(pages.select(*DATE_KEYS, F.col("start_row").alias("to")), [*DATE_KEYS, "to"]))
+    read = pages.where("start_row = 0").select(*page, F.lit(0).cast("long").alias("chain_index"))
+    reach = 1
+    while True:
+        reached = stored(read.join(leaps, page).select(*DATE_KEYS, F.col("to").alias("start_row"),
+                                                       (F.col("chain_index") + reach).alias("chain_index")), "pages-reached")
+        if reached.isEmpty():
+            break
+        read = read.unionByName(reached)
+        onward = leaps.select(*DATE_KEYS, F.col("start_row").alias("to"), F.col("to").alias("onward"))
+        leaps = stored(leaps.join(onward, [*DATE_KEYS, "to"]).select(*page, F.col("onward").alias("to")), "page-leaps")
+        reach *= 2
+    read = pages.join(read, page)
+    ended = read.groupBy(*DATE_KEYS).agg(F.max(F.col("n") < F.col("row_limit")).alias("complete"))
+    # Only a full page leads on, so every page before another has records.
+    return read.withColumn("nonempty_before", F.col("chain_index")).join(ended, DATE_KEYS)
+
+
 def budgeted_pages(scan: DataFrame, sites: DataFrame) -> DataFrame:
     """Apply each site's per-run page budget to scanned pages.
 

@@ -115,6 +115,14 @@ def test_scan_matches_sequential_read(spark, seed, block_rows, overlapping):
     assert got == expected
 
 
+def test_long_read_over_overlapping_pages(spark):
+    """500 full pages, and as many that start between them and are never asked for."""
+    pages = [(i, 1, 2 * i, 2) for i in range(500)] + [(500 + i, 1, 2 * i + 1, 2) for i in range(500)]
+    meta = paging.page_metadata(landed(spark, [*pages, (1000, 1, 1000, 1)]))
+    read = sorted(paging.follow_pages(meta).select("start_row", "chain_index", "complete").collect())
+    assert [tuple(r) for r in read] == [(2 * i, i, True) for i in range(501)]
+
+
 def test_scan_plan_keeps_bodies_out_of_windows(spark):
     scan = paging.landed_page_scan(landed(spark, PAGES))
     plan = scan._jdf.queryExecution().executedPlan().toString()
