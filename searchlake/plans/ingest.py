@@ -3,7 +3,7 @@
 A run, for every active site:
 
 1. cleans the progress log (old zero-position rows purged, old history
-   pruned) and rewrites it;
+   pruned), by a mark that readers follow;
 2. takes the site's fetch window, drops dates the log shows completed, and
    scans each remaining date's landed pages in read order;
 3. applies the site's page budget, newest date first;
@@ -37,6 +37,7 @@ from searchlake.plans.expected_sql import (NORMALIZED_SQL, cleaned_progress_sql,
 from searchlake.sources import sinks
 from searchlake.sources.landed import PAGE_KEYS, current_landings, decode_records
 from searchlake.sources.paged import Fetch, date_requests, land_pages
+from searchlake.sources.progress_log import add_to_log, create_growing_log, is_growing_log, keep_log_small
 from searchlake.sources.tables import Tables
 from searchlake.sources.workspace import Workspace
 
@@ -58,9 +59,14 @@ class IngestPlan:
 
 
 def clean_progress(spark: SparkSession, progress_table: str, now) -> None:
-    """Start-of-run cleanup of the progress log, rewritten through staging."""
-    cleaned = progress.progress_cleanup(sinks.read_progress(spark, progress_table), now)
-    sinks.replace_table(spark, progress_table, cleaned)
+    """Start-of-run cleanup of the progress log: a mark in a growing log. Any other
+    table is rewritten through staging."""
+    if is_growing_log(spark, progress_table):
+        keep_log_small(spark, progress_table)
+        add_to_log(spark, progress_table, cleaned_at=now)
+    else:
+        cleaned = progress.progress_cleanup(sinks.read_progress(spark, progress_table), now)
+        sinks.replace_table(spark, progress_table, cleaned)
 
 
 def facts_of_pages(landed: DataFrame, pages: DataFrame, now) -> DataFrame:
@@ -159,7 +165,8 @@ def fetch_and_ingest(spark: SparkSession, ws: Workspace, sites: DataFrame, fetch
 def prepare_workspace(spark: SparkSession, tables_dir: str, job: str) -> tuple[Workspace, str, str]:
     """A workspace holding a copy of the progress log and an empty fact table."""
     ws = Workspace(spark, job)
-    progress_table = ws.copy_from(tables_dir, "progress_log")
+    progress_table = ws.table("progress_log")
+    create_growing_log(spark, progress_table, Tables(spark, tables_dir).progress_log)
     fact_table = ws.table("facts")
     sinks.create_fact_table(spark, fact_table)
     return ws, fact_table, progress_table
@@ -196,7 +203,7 @@ def continue_ingest(spark: SparkSession, tables_dir: str, fact_table: str, progr
     if not sinks.table_exists(spark, fact_table):
         sinks.create_fact_table(spark, fact_table)
     if not sinks.table_exists(spark, progress_table):
-        sinks.create_progress_table(spark, progress_table)
+        create_growing_log(spark, progress_table)
     t = Tables(spark, tables_dir)
     return run_ingest(spark, Workspace(spark, "continue_ingest"), t.sites, t.landed_pages, fact_table,
                       progress_table, as_of, now, None if days is None else int(days)).summary
@@ -238,7 +245,7 @@ def consecutive_daily_runs(spark: SparkSession, tables_dir: str, first_run=None,
     facts, log = ws.table("search_facts"), ws.table("progress_log")
     sinks.create_fact_table(spark, facts)
     start = ntz_literal(dt.datetime.combine(first_run, DAILY_RUN_TIME))
-    sinks.create_progress_table(spark, log, t.progress_log.where(F.col("updated_at") < start))
+    create_growing_log(spark, log, t.progress_log.where(F.col("updated_at") < start))
     return run_days(spark, ws, t.sites, t.landed_pages, facts, log, first_run, last_run)
 
 

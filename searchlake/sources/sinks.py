@@ -10,10 +10,12 @@ import logging
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlake.functions.clock import ntz_literal, tokyo_wall_clock
 from searchlake.schemas import FACT_COLUMNS, FACTS, PROGRESS, PROGRESS_COLUMNS
-from searchlake.sources.workspace import utc_stamp
+from searchlake.sources.progress_log import add_to_log, is_growing_log, read_growing_log
+from searchlake.sources.workspace import Workspace, utc_stamp
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,8 @@ def read_facts(spark: SparkSession, table: str) -> DataFrame:
 def read_progress(spark: SparkSession, table: str) -> DataFrame:
     """The progress table as it is now (refreshed like ``read_facts``)."""
     spark.catalog.refreshTable(table)
+    if is_growing_log(spark, table):
+        return read_growing_log(spark, table)
     return spark.table(table).select(*PROGRESS_COLUMNS)
 
 
@@ -117,13 +121,35 @@ def append_facts(facts: DataFrame, table: str) -> None:
     _clustered(facts.select(*FACT_COLUMNS)).select(*columns).write.insertInto(table)
 
 
+def join_small_files(spark: SparkSession, table: str, most_files: int = 8, file_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite those (data_date, site_id) partitions of a fact table that lie in more than
+    ``most_files`` files and in more than their size needs at ``file_bytes`` each. Their
+    rows stay as they are. Returns the partitions rewritten.
+
+    The rows are copied to a workspace first, as a partition can't be read while it is
+    written; if the run stops then, the copy still has them."""
+    spark.catalog.refreshTable(table)
+    files = spark.table(table).select(*FACT_PARTITIONS, "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy(*FACT_PARTITIONS).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    ws = Workspace(spark, "join_files")
+    split = spark.table(ws.save(sizes.where(F.col("files") > F.greatest(F.lit(most_files), F.ceil(F.col("bytes") / file_bytes))), "split"))
+    if not split.isEmpty():
+        same = [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in FACT_PARTITIONS]
+        rows = read_facts(spark, table).alias("f").join(split.alias("s"), same, "left_semi")
+        write_fact_partitions(spark, spark.table(ws.save(rows, "facts")), table)
+    return split
+
+
 def append_progress(spark: SparkSession, checkpoints: DataFrame, table: str, now) -> None:
     """Append one row per checkpoint, stamped with ``now`` (Tokyo wall clock),
     in a single write.  Call only after the facts of the run are stored."""
     stamp = ntz_literal(tokyo_wall_clock(now))
     rows = checkpoints.select("site_id", "data_date", "record_position", "is_date_completed",
                               stamp.alias("updated_at"))
-    rows.write.insertInto(table, overwrite=False)
+    if is_growing_log(spark, table):
+        add_to_log(spark, table, rows)
+    else:
+        rows.write.insertInto(table, overwrite=False)
 
 
 def _rename(spark: SparkSession, old: str, new: str) -> None:
