@@ -260,7 +260,7 @@ def load_page(spark: SparkSession, landed: DataFrame, fact_table: str, site_id:
                         & (F.col("start_row") == F.lit(start_row)))
     raw = decode_records(current_landings(page).select(*PAGE_KEYS, "body"))
     rows = aggregate.shape_fact_rows(aggregate.daily_search_aggregate(raw), now)
-    rows.select(*spark.table(fact_table).columns).write.insertInto(fact_table)
+    sinks.append_facts(rows, fact_table)
     return rows
 
 

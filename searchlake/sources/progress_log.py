@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from searchlake.functions.clock import cleanup_threshold, ntz_literal
 from searchlake.operators.progress import prune_progress_history, purge_position_markers
 from searchlake.schemas import PROGRESS, PROGRESS_COLUMNS
+from searchlake.sources.versions import stored_table
 
 MOST_FILES = 64
 
@@ -79,6 +80,7 @@ def read_growing_log(spark: SparkSession, table: str) -> DataFrame:
 def add_to_log(spark: SparkSession, table: str, rows: DataFrame | None = None, cleaned_at=None) -> None:
     """Clean the log as of ``cleaned_at``, if given, then add ``rows``, both in one write
     whose size depends on ``rows`` alone."""
+    table = stored_table(spark, table)
     mark = current_mark(spark, table)
     new = []
     if cleaned_at is not None:
@@ -95,6 +97,7 @@ def add_to_log(spark: SparkSession, table: str, rows: DataFrame | None = None, c
 
 def join_log_files(spark: SparkSession, table: str) -> Mark:
     """Write the visible rows together as the next generation."""
+    table = stored_table(spark, table)
     mark = current_mark(spark, table)
     following = mark._replace(generation=mark.generation + 1)
     _empty(spark, table, following.generation)  # it has rows if an earlier attempt stopped
@@ -107,6 +110,7 @@ def join_log_files(spark: SparkSession, table: str) -> Mark:
 
 def keep_log_small(spark: SparkSession, table: str, most_files: int = MOST_FILES) -> bool:
     """Join the log's files if its current generation has more than ``most_files``."""
+    table = stored_table(spark, table)
     generation = current_mark(spark, table).generation
     many = len(spark.table(table).where(F.col("generation") == generation).inputFiles()) > most_files
     if many:

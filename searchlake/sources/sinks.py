@@ -1,7 +1,7 @@
 """Writers: fact partitions, progress appends and safe table replacement.
 
 Plain Parquet tables cannot delete rows or be overwritten while read, so a
-rewrite is staged as a new table and promoted by catalog renames.  Fact
+rewrite is staged as a new table that becomes the live one's next version.  Fact
 tables are partitioned by data_date, then site_id, so replacing a site's
 date rewrites exactly that partition and nothing else.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from searchlake.functions.clock import ntz_literal, tokyo_wall_clock
 from searchlake.schemas import FACT_COLUMNS, FACTS, PROGRESS, PROGRESS_COLUMNS
 from searchlake.sources.progress_log import add_to_log, is_growing_log, read_growing_log
+from searchlake.sources.versions import partition_columns, promote, stored_table
 from searchlake.sources.workspace import Workspace, utc_stamp
 
 log = logging.getLogger(__name__)
@@ -62,12 +63,14 @@ def read_facts(spark: SparkSession, table: str) -> DataFrame:
     """The fact table as it is now.  The table is refreshed first, because a
     stream or another session may have written it since this session last
     listed its files."""
+    table = stored_table(spark, table)
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*FACT_COLUMNS)
 
 
 def read_progress(spark: SparkSession, table: str) -> DataFrame:
     """The progress table as it is now (refreshed like ``read_facts``)."""
+    table = stored_table(spark, table)
     spark.catalog.refreshTable(table)
     if is_growing_log(spark, table):
         return read_growing_log(spark, table)
@@ -97,6 +100,7 @@ def write_fact_partitions(spark: SparkSession, facts: DataFrame, table: str,
     ``facts`` end up empty.  An insert can't clear a partition, so these are
     dropped, after the others are written.
     """
+    table = stored_table(spark, table)
     cols = [c for c in spark.table(table).columns]
     with _only_written_partitions(spark):
         (_clustered(facts.select(*FACT_COLUMNS))
@@ -117,6 +121,7 @@ def drop_emptied(spark: SparkSession, table: str, replaced: DataFrame, rows: Dat
 def append_facts(facts: DataFrame, table: str) -> None:
     """Add rows to a fact table, laid out like the rest: sorted by url, then
     query, with few files for each date."""
+    table = stored_table(facts.sparkSession, table)
     columns = facts.sparkSession.table(table).columns
     _clustered(facts.select(*FACT_COLUMNS)).select(*columns).write.insertInto(table)
 
@@ -128,6 +133,7 @@ def join_small_files(spark: SparkSession, table: str, most_files: int = 8, file_
 
     The rows are copied to a workspace first, as a partition can't be read while it is
     written; if the run stops then, the copy still has them."""
+    table = stored_table(spark, table)
     spark.catalog.refreshTable(table)
     files = spark.table(table).select(*FACT_PARTITIONS, "_metadata.file_path", "_metadata.file_size").distinct()
     sizes = files.groupBy(*FACT_PARTITIONS).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
@@ -143,6 +149,7 @@ def join_small_files(spark: SparkSession, table: str, most_files: int = 8, file_
 def append_progress(spark: SparkSession, checkpoints: DataFrame, table: str, now) -> None:
     """Append one row per checkpoint, stamped with ``now`` (Tokyo wall clock),
     in a single write.  Call only after the facts of the run are stored."""
+    table = stored_table(spark, table)
     stamp = ntz_literal(tokyo_wall_clock(now))
     rows = checkpoints.select("site_id", "data_date", "record_position", "is_date_completed",
                               stamp.alias("updated_at"))
@@ -152,34 +159,20 @@ def append_progress(spark: SparkSession, checkpoints: DataFrame, table: str, now
         rows.write.insertInto(table, overwrite=False)
 
 
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    """Rename a table. The files move with it, but not every catalog then corrects where
-    its partitions lie, so these are registered anew."""
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(old))
-    spark.sql(f"ALTER TABLE {old} RENAME TO {new.split('.')[-1]}")
-    if partitioned:
-        spark.sql(f"MSCK REPAIR TABLE {new} SYNC PARTITIONS")
-
-
 def replace_table(spark: SparkSession, table: str, rows: DataFrame,
                   partition_by: list[str] | None = None) -> str:
     """Rewrite ``table`` with ``rows`` (which may read ``table`` itself).
 
-    The rows are first written to a staging table; then the live table is
-    renamed to ``<table>_previous_<UTC stamp>`` and the staging table renamed
-    into place.  Nothing is deleted: at every point the old rows exist under
-    the live or the previous name.  Returns the previous table's name.
+    The rows are first written to a table of their own, which then becomes the
+    current version of ``table`` (see ``sources.versions``).  Nothing is
+    deleted.  Returns the name of the table with the old rows.
     """
-    stamp = utc_stamp()
-    staging = f"{table}__staging_{stamp}"
-    previous = f"{table}_previous_{stamp}"
+    staging = f"{table}__staging_{utc_stamp()}"
     writer = rows.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(staging)
-    _rename(spark, table, previous)
-    _rename(spark, staging, table)
-    return previous
+    return promote(spark, table, staging)
 
 
 def backup_name(table: str, when=None) -> str:
@@ -192,11 +185,10 @@ def swap_tables(spark: SparkSession, live: str, staged: str, expected_rows: int,
     ``staged`` to the name ``live``.
 
     Order: check the staged row count against ``expected_rows``; copy the live
-    table to the backup name and check the copy's row count; rename the live
-    table to ``<live>_previous_<stamp>``; rename the staged table into place.
-    Nothing is deleted, and the live table is never moved before its copy
-    exists, so a stop at any point leaves every old row in the live table or in
-    the backup.  Returns the backup table's name.
+    table, partitions included, to the backup name and check the copy's row
+    count; make the staged table the current version of ``live``.  Nothing is
+    deleted, so a stop at any point leaves every old row in the live table and
+    its version, or in the backup.  Returns the backup table's name.
     """
     backup = backup_name(live, when)
     staged_rows = spark.table(staged).count()
@@ -205,11 +197,11 @@ def swap_tables(spark: SparkSession, live: str, staged: str, expected_rows: int,
     if table_exists(spark, backup):
         raise RuntimeError(f"backup table {backup} already exists")
     live_rows = spark.table(live).count()
-    spark.table(live).write.format("parquet").saveAsTable(backup)
+    partitions = partition_columns(spark, stored_table(spark, live))
+    spark.table(live).write.format("parquet").partitionBy(*partitions).saveAsTable(backup)
     copied = spark.table(backup).count()
     if copied != live_rows:
         raise RuntimeError(f"backup {backup} holds {copied} rows, {live} {live_rows}")
-    _rename(spark, live, f"{live}_previous_{utc_stamp()}")
-    _rename(spark, staged, live)
+    promote(spark, live, staged)
     log.info("promoted %s to %s (%d rows); previous rows in %s", staged, live, staged_rows, backup)
     return backup
