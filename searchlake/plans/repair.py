@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.functions.ranking import KEYS
+from searchlake.operators import quality
 from searchlake.operators.aggregate import DAY_KEYS
 from searchlake.operators.paging import landed_page_scan
 from searchlake.operators.performance import latest_loads
-from searchlake.plans.expected_sql import NORMALIZED_SQL, SCAN_SQL
+from searchlake.plans.expected_sql import NORMALIZED_SQL, SCAN_SQL, normalized_url_sql
 from searchlake.plans.ingest import facts_of_pages
 from searchlake.plans.params import NOW_SQL, resolve
 from searchlake.plans.performance import LATEST_LOADS_SQL
+from searchlake.schemas import FACT_COLUMNS
 from searchlake.sources import sinks
 from searchlake.sources.tables import Tables
 from searchlake.sources.workspace import Workspace
@@ -82,6 +84,35 @@ def repair_stored_facts(spark: SparkSession, tables_dir: str, now=None) -> DataF
     return sinks.read_facts(spark, table)
 
 
+def fact_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every stored fact row. Good rows and failing rows, these with the rules they
+    break, go to tables of their own; returns the count of failures by site, date and rule."""
+    ws = Workspace(spark, "fact_quality")
+    checked = spark.table(ws.save(quality.checked_facts(Tables(spark, tables_dir).search_facts), "checked"))
+    sinks.create_fact_table(spark, ws.table("good_facts"), quality.good_facts(checked))
+    ws.save(quality.failing_facts(checked), "failing_facts")
+    return quality.broken_rules(checked)
+
+
+FACT_QUALITY_CHECK_SQL = f"""
+WITH removed AS (  -- how many of equal rows go when repeated loads are removed
+  SELECT s.site_id, s.data_date, s.n - (k.site_id IS NOT NULL)::INT AS n
+  FROM (SELECT *, count(*) AS n FROM search_facts GROUP BY ALL) s LEFT JOIN ({LATEST_LOADS_SQL}) k
+    ON {" AND ".join(f"k.{c} IS NOT DISTINCT FROM s.{c}" for c in FACT_COLUMNS)}),
+faults AS (
+  SELECT site_id, data_date, unnest(list_filter([
+      CASE WHEN {" OR ".join(f"{c} IS NULL" for c in FACT_COLUMNS)} THEN 'missing' END,
+      CASE WHEN clicks < 0 OR impressions < 0 OR clicks > impressions THEN 'impossible_count' END,
+      CASE WHEN avg_position < 1 OR NOT isfinite(avg_position) THEN 'impossible_position' END,
+      CASE WHEN url <> {normalized_url_sql("url")} THEN 'raw_url' END,
+      CASE WHEN CAST(insert_time_japan AS DATE) - data_date < 2 THEN 'too_early' END], lambda r: r IS NOT NULL)) AS rule, 1 AS n
+  FROM search_facts
+  UNION ALL SELECT site_id, data_date, 'stored_again', n FROM removed WHERE n > 0),
+total AS (SELECT site_id, data_date, count(*) AS n FROM search_facts GROUP BY ALL)
+SELECT f.site_id, f.data_date, f.rule, sum(f.n) AS failing_rows, any_value(t.n) AS total_rows
+FROM faults f JOIN total t ON t.site_id = f.site_id AND t.data_date IS NOT DISTINCT FROM f.data_date
+GROUP BY f.site_id, f.data_date, f.rule"""
+
 REPAIR_STORED_FACTS_SQL = f"""
 WITH scan AS (SELECT * FROM ({SCAN_SQL}) WHERE complete),
 loaded AS (
@@ -101,4 +132,5 @@ UNION ALL SELECT l.* FROM loaded l JOIN wrong w ON w.site_id = l.site_id AND w.d
 
 def expected_sql() -> dict[str, str]:
     """DuckDB queries stating what the jobs in this module return, by job name."""
-    return {"deduplicate_facts": LATEST_LOADS_SQL, "repair_stored_facts": REPAIR_STORED_FACTS_SQL}
+    return {"deduplicate_facts": LATEST_LOADS_SQL, "repair_stored_facts": REPAIR_STORED_FACTS_SQL,
+            "fact_quality_check": FACT_QUALITY_CHECK_SQL}
