@@ -85,17 +85,23 @@ def reconcile_counts(requested: DataFrame, facts: DataFrame, progress: DataFrame
     Verdicts: 'merged' (difference > 0), 'ok' (difference <= 0), 'stored
     without progress' (fetched 0, stored > 0), 'no data'.
     """
+    return _reconciled(requested, _stored(requested, facts, "_stored"), progress)
+
+
+def _reconciled(requested: DataFrame, stored: DataFrame, progress: DataFrame, *others: str) -> DataFrame:
+    """``reconcile_counts`` with the stored rows counted already; ``others`` are columns
+    of ``stored`` to keep."""
     latest = _latest(requested, progress).select(*KEYS, F.col("record_position").alias("_pos"))
     out = (_pairs(requested)
            .join(latest, KEYS, "left")
-           .join(_stored(requested, facts, "_stored"), KEYS, "left")
-           .select(*KEYS,
+           .join(stored, KEYS, "left")
+           .select(*KEYS, *others,
                    F.coalesce("_pos", F.lit(0)).cast("long").alias("fetched"),
                    F.coalesce("_stored", F.lit(0)).cast("long").alias("stored")))
     both = (F.col("fetched") > 0) & (F.col("stored") > 0)
     diff = F.col("fetched") - F.col("stored")
     return out.select(
-        *KEYS, "fetched", "stored",
+        *KEYS, *others, "fetched", "stored",
         F.when(both, diff).alias("difference"),
         F.when(both, F.try_divide(diff * 100.0, F.col("fetched"))).alias("percent"),
         F.when(both & (diff > 0), "merged").when(both, "ok")
@@ -104,10 +110,11 @@ def reconcile_counts(requested: DataFrame, facts: DataFrame, progress: DataFrame
 
 
 def date_detail_audit(requested: DataFrame, facts: DataFrame, progress: DataFrame) -> DataFrame:
-    """``reconcile_counts`` plus the duplicate audit of each requested pair."""
-    dup = duplicate_key_audit(facts.join(_pairs(requested), KEYS, "left_semi"))
-    return (reconcile_counts(requested, facts, progress)
-            .join(dup.drop("total_rows"), KEYS, "left")
+    """``reconcile_counts`` plus the duplicate audit of each requested pair. Both come
+    from one pass over the facts."""
+    stored = (duplicate_key_audit(facts.join(_pairs(requested), KEYS, "left_semi"))
+              .withColumnRenamed("total_rows", "_stored"))
+    return (_reconciled(requested, stored, progress, "distinct_keys")
             .select(*KEYS, "fetched", "stored", "difference", "percent", "verdict",
                     F.col("stored").alias("total_rows"),
                     F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys"),
