@@ -193,24 +193,25 @@ def landed_progress_reconcile(scan: DataFrame, landed_dates: DataFrame,
     whether the scan completed, against the first-ranked progress row.
 
     ``agrees`` is true when position and flag equal the scan's, and also for
-    a logged (0, true) marker when the scan completed with a row count that
-    is a multiple of the page size; false when either side is null.
+    a logged (0, true) marker when the scan completed on an empty page; false
+    when either side is null.
     """
-    landed = landed_dates.groupBy(*KEYS).agg(F.max("row_limit").alias("_limit"))
-    scanned = scan.groupBy(*KEYS).agg(F.sum("row_count").alias("_rows"),
+    landed = _pairs(landed_dates)
+    last = F.max(F.struct("start_row", "row_count"))
+    scanned = scan.groupBy(*KEYS).agg(F.sum("row_count").alias("_rows"), (last["row_count"] == 0).alias("_ended_empty"),
                                       F.max("complete").alias("_complete"))
     latest = _latest(landed, progress).select(
         *KEYS, F.col("record_position").alias("logged_position"),
         F.col("is_date_completed").alias("logged_completed"))
     base = (landed.join(scanned, KEYS, "left").join(latest, KEYS, "left")
-            .select(*KEYS, "_limit",
+            .select(*KEYS, "_ended_empty",
                     F.coalesce("_rows", F.lit(0)).cast("long").alias("landed_rows"),
                     F.coalesce("_complete", F.lit(False)).alias("scan_complete"),
                     "logged_position", "logged_completed"))
     same = ((F.col("logged_position") == F.col("landed_rows"))
             & (F.col("logged_completed") == F.col("scan_complete")))
     marker = ((F.col("logged_position") == 0) & F.col("logged_completed")
-              & F.col("scan_complete") & (F.col("landed_rows") % F.col("_limit") == 0))
+              & F.col("scan_complete") & F.col("_ended_empty"))
     return base.select(*KEYS, "landed_rows", "scan_complete", "logged_position",
                        "logged_completed",
                        (F.coalesce(same, F.lit(False)) | F.coalesce(marker, F.lit(False)))

@@ -640,16 +640,14 @@ def landed_progress_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     landed = t.landed_pages
     scan = paging.landed_page_scan(landed)
-    return audit.landed_progress_reconcile(scan, landed.select("site_id", "data_date", "row_limit"),
-                                           t.progress_log)
+    return audit.landed_progress_reconcile(scan, landed, t.progress_log)
 
 
 LANDED_PROGRESS_RECONCILE_SQL = f"""
-WITH d AS (SELECT site_id, data_date, max(row_limit) AS lim FROM landed_pages
-           GROUP BY site_id, data_date),
-sc AS (SELECT site_id, data_date, sum(row_count) AS rows, bool_or(complete) AS complete
+WITH d AS (SELECT DISTINCT site_id, data_date FROM landed_pages),
+sc AS (SELECT site_id, data_date, sum(row_count) AS rows, bool_or(complete) AS complete, arg_max(row_count, start_row) = 0 AS ended_empty
        FROM ({SCAN_SQL}) GROUP BY site_id, data_date),
-b AS (SELECT d.site_id, d.data_date, d.lim, coalesce(sc.rows, 0) AS landed_rows,
+b AS (SELECT d.site_id, d.data_date, sc.ended_empty, coalesce(sc.rows, 0) AS landed_rows,
              coalesce(sc.complete, false) AS scan_complete,
              l.record_position AS logged_position, l.is_date_completed AS logged_completed
       FROM d LEFT JOIN sc ON sc.site_id = d.site_id AND sc.data_date = d.data_date
@@ -658,7 +656,7 @@ b AS (SELECT d.site_id, d.data_date, d.lim, coalesce(sc.rows, 0) AS landed_rows,
 SELECT site_id, data_date, landed_rows, scan_complete, logged_position, logged_completed,
        coalesce(logged_position = landed_rows AND logged_completed = scan_complete, false)
        OR coalesce(logged_position = 0 AND logged_completed AND scan_complete
-                   AND landed_rows % lim = 0, false) AS agrees
+                   AND ended_empty, false) AS agrees
 FROM b"""
 
 
