@@ -21,7 +21,7 @@ from searchlake.operators.progress import prune_progress_history, purge_position
 from searchlake.schemas import PROGRESS, PROGRESS_COLUMNS
 from searchlake.sources.versions import stored_table
 
-MOST_FILES = 64
+MOST_FILES = 32
 
 
 class Mark(NamedTuple):
@@ -42,7 +42,7 @@ def _with_load(rows: DataFrame, load: int) -> DataFrame:
 
 def _mark_row(spark: SparkSession, load: int, threshold: dt.datetime) -> DataFrame:
     empty = [F.lit(None).cast(PROGRESS[c].dataType).alias(c) for c in PROGRESS_COLUMNS]
-    return spark.range(1).select(*empty, F.lit(load).cast("long").alias("load"), ntz_literal(threshold).alias("threshold"))
+    return spark.range(0, 1, 1, 1).select(*empty, F.lit(load).cast("long").alias("load"), ntz_literal(threshold).alias("threshold"))
 
 
 def _insert(rows: DataFrame, table: str, generation: int) -> None:
