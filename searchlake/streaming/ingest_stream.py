@@ -4,12 +4,12 @@ was pending when the stream started is recomputed from all of its pages.
 Each micro-batch, in ``foreachBatch``:
 
 1. appends its landed rows to the stream's landed table, partitioned by
-   date and site (a replayed batch only repeats rows, which the
-   latest-landing choice absorbs);
+   date (a replayed batch only repeats rows, which the latest-landing choice
+   absorbs);
 2. recomputes the daily aggregate of every touched pending date from all of
    that date's landed pages, so a date split over batches ends with the
    same rows as one batch;
-3. replaces those dates' fact partitions (idempotent);
+3. replaces those dates' facts (idempotent);
 4. appends one progress checkpoint per page read for those dates, exactly
    once per batch id (see ``IngestStream``).
 
@@ -27,8 +27,10 @@ from searchlake import schemas
 from searchlake.functions.clock import ntz_literal, tokyo_wall_clock
 from searchlake.functions.ranking import KEYS
 from searchlake.operators import aggregate, paging, progress
+from searchlake.operators.dates import in_dates
 from searchlake.sources import sinks
 from searchlake.sources.landed import decode_landed_pages
+from searchlake.sources.workspace import stored
 from searchlake.streaming.state import require_state
 
 
@@ -37,14 +39,6 @@ def batch_dates(batch: DataFrame) -> list:
     return [r[0] for r in batch.select("data_date").distinct().collect()]
 
 
-def in_dates(values: list) -> F.Column:
-    """data_date in ``values`` (null matches a null in ``values``), as a literal
-    filter, so reads of a date-partitioned table prune to those partitions."""
-    dated = [v for v in values if v is not None]
-    cond = F.col("data_date").isin(dated) if dated else F.lit(False)
-    return cond | F.col("data_date").isNull() if len(dated) < len(values) else cond
-
-
 class IngestStream:
     """Tables and the batch function of one streaming ingest.
 
@@ -69,7 +63,7 @@ class IngestStream:
             done.write.format("parquet").saveAsTable(self.completed_table)
         if not sinks.table_exists(spark, self.landed_table):
             (spark.createDataFrame([], schemas.LANDED_PAGES)
-             .write.format("parquet").partitionBy("data_date", "site_id")
+             .write.format("parquet").partitionBy("data_date")
              .saveAsTable(self.landed_table))
         if not sinks.table_exists(spark, self.batches_table):
             (spark.createDataFrame([], "batch_id long, now timestamp_ntz, done boolean")
@@ -113,8 +107,8 @@ class IngestStream:
                  .where(in_dates(batch_dates(batch)))
                  .select(*schemas.LANDED_PAGES.fieldNames())
                  .join(touched, KEYS, "left_semi"))
-        facts = aggregate.shape_fact_rows(
-            aggregate.daily_search_aggregate(decode_landed_pages(pages)), now)
+        facts = stored(aggregate.shape_fact_rows(
+            aggregate.daily_search_aggregate(decode_landed_pages(pages)), now), "batch-facts")
         sinks.write_fact_partitions(spark, facts, self.fact_table, replaced=touched)
         return pages, touched, now, done
 
