@@ -20,10 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from searchlake import schemas
 from searchlake.functions.ranking import KEYS, rank_struct
 from searchlake.operators import paging
+from searchlake.operators.dates import in_dates
 from searchlake.sources.landed import PAGE_KEYS, page_sizes
 from searchlake.sources.sinks import drop_emptied
 from searchlake.sources.workspace import Workspace
-from searchlake.streaming.ingest_stream import batch_dates, in_dates
+from searchlake.streaming.ingest_stream import batch_dates
 from searchlake.streaming.state import require_state
 
 
@@ -90,16 +91,14 @@ def start_progress_status_stream(spark: SparkSession, source_dir: str, status_ta
 class PageCheckpointStream:
     """Incremental checkpoints of landed pages arriving as a stream.
 
-    Two tables partitioned by (data_date, site_id) hold the state: the
-    latest landing's metadata of every page, and the checkpoints.  Each
-    micro-batch merges its pages into the metadata of the dates it touches,
-    rescans only those dates and replaces their partitions in both tables,
-    so a batch costs in proportion to the dates it touches and a replayed
-    batch rewrites the same rows.
+    Two tables partitioned by data_date hold the state: the latest landing's
+    metadata of every page, and the checkpoints.  Each micro-batch merges its
+    pages into the metadata of the dates it touches, rescans only those dates,
+    for all sites, and replaces their partitions in both tables, so a batch
+    costs in proportion to the dates it touches and a replayed batch rewrites
+    the same rows.
     """
 
-    PARTITIONS = ["data_date", "site_id"]
-
     def __init__(self, spark: SparkSession, ws, out_table: str):
         self.ws = ws
         self.out_table = out_table
@@ -115,20 +114,18 @@ class PageCheckpointStream:
 
     def _create(self, spark, table, schema):
         (spark.createDataFrame([], schema).write.format("parquet")
-         .partitionBy(*self.PARTITIONS).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("data_date").option("partitionOverwriteMode", "dynamic")
          .saveAsTable(table))
 
     def _replace(self, spark, rows: DataFrame, table: str) -> None:
         cols = spark.table(table).columns
-        rows.select(*cols).write.insertInto(table, overwrite=True)
+        rows.select(*cols).hint("rebalance", "data_date").write.insertInto(table, overwrite=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.catalog.refreshTable(self.meta_table)
         arrived = page_sizes(batch, ("fetched_at",))
-        touched = arrived.select(*KEYS).distinct()
-        known = (spark.table(self.meta_table).where(in_dates(batch_dates(batch)))
-                 .join(touched, KEYS, "left_semi"))
+        known = spark.table(self.meta_table).where(in_dates(batch_dates(batch)))
         merged = (known.select(*_META_COLUMNS).unionByName(arrived.select(*_META_COLUMNS))
                   .groupBy(*PAGE_KEYS)
                   .agg(F.max(F.struct("fetched_at", "fetch_id", "row_limit", "valid", "n"))
@@ -142,7 +139,7 @@ class PageCheckpointStream:
         self._replace(spark, pages, self.meta_table)
         checkpoints = paging.page_checkpoints(paging.scan_pages(pages))
         self._replace(spark, checkpoints, self.out_table)
-        drop_emptied(spark, self.out_table, touched, checkpoints)
+        drop_emptied(spark, self.out_table, pages, checkpoints)
         spark.sql(f"DROP TABLE {staged}")
 
 
