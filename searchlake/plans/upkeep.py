@@ -23,8 +23,10 @@ def replay_loads(spark: SparkSession, facts: DataFrame, progress: DataFrame, fac
     after day those of each day on which there are any. On every such day the progress
     log is cleaned first, at the time of the daily run. The two tables grow side by side."""
     ws = Workspace(spark, "replay")
-    stored = [spark.table(ws.save(rows.withColumn("load_day", F.to_date(time)), name, ["load_day"]))
-              for rows, time, name in ((facts, "insert_time_japan", "facts_by_day"), (progress, "updated_at", "progress_by_day"))]
+    by_day = lambda rows, time: rows.withColumn("load_day", F.to_date(time)).hint("rebalance", "load_day")
+    with sinks.spread_writes(spark):
+        stored = [spark.table(ws.save(by_day(rows, time), name, ["load_day"]))
+                  for rows, time, name in ((facts, "insert_time_japan", "facts_by_day"), (progress, "updated_at", "progress_by_day"))]
     fact_days, progress_days = ({d for (d,) in rows.select("load_day").distinct().collect()} for rows in stored)
     of = lambda rows, day: rows.where(F.col("load_day").eqNullSafe(F.lit(day).cast("date"))).drop("load_day")
 
