@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from searchlake.functions.clock import date_literal
 from searchlake.functions.ranking import KEYS
 from searchlake.operators.performance import latest_loads
+from searchlake.sources.workspace import stored
 
 METRICS = ("clicks", "impressions", "rows")
 FORECAST_WEEKS = (1, 2, 4, 8)
@@ -70,7 +71,7 @@ def click_forecast(facts: DataFrame, last_day: dt.date, days: int = 28) -> DataF
 
     A forecast is the mean of the same weekday over some weeks. How many is tried out for
     each site on the ``days`` dates up to ``last_day``, forecast from those before."""
-    daily = daily_traffic(facts).select(*KEYS, "clicks")
+    daily = stored(daily_traffic(facts).select(*KEYS, "clicks"), "daily-clicks")  # read five times
     newest = daily.agg(F.max("data_date")).scalar()
     tried = _same_weekday_mean(daily, last_day - dt.timedelta(days), days)
     error = F.sum(F.abs(F.col("forecast") - F.coalesce("clicks", F.lit(0))))
