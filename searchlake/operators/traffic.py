@@ -98,11 +98,16 @@ def url_section_report(facts: DataFrame) -> DataFrame:
     last folder (``depth`` 0, 1, ...). Repeated loads, dateless rows and urls without
     ``://`` are left out. Rows of one url and query are added up before they are dealt to
     the sections, so the report grows with different pairs, not with stored rows."""
-    pairs = (latest_loads(facts).where("data_date IS NOT NULL AND contains(url, '://')")
-             .groupBy("site_id", F.trunc("data_date", "month").alias("month"), "url", "query")
-             .agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"),
-                  F.sum("avg_position").alias("positions"), F.count("avg_position").alias("placed")))
-    return (pairs.select("*", F.posexplode(url_sections(F.col("url"))).alias("depth", "section"))
-            .groupBy("site_id", "month", "section", "depth")
-            .agg(F.count_distinct("url").alias("urls"), F.count_distinct("query").alias("queries"), _sum("clicks"),
-                 _sum("impressions"), F.try_divide(F.sum("positions"), F.sum("placed")).alias("position")))
+    sums = ("clicks", "impressions", "positions", "placed")
+    month, section = ["site_id", "month"], ["site_id", "month", "section", "depth"]
+    sections = F.posexplode(url_sections(F.col("url"))).alias("depth", "section")
+    pairs = stored(latest_loads(facts).where("data_date IS NOT NULL AND contains(url, '://')")
+                   .groupBy("site_id", F.trunc("data_date", "month").alias("month"), "url", "query")
+                   .agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"),
+                        F.sum("avg_position").alias("positions"), F.count("avg_position").alias("placed")), "url-queries")
+    urls = pairs.groupBy(*month, "url").agg(*[F.sum(c).alias(c) for c in sums])
+    queries = pairs.select(*month, "query", sections).distinct().groupBy(*section).agg(F.count("query").alias("queries"))
+    return (urls.select("*", sections).groupBy(*section)
+            .agg(F.count("*").alias("urls"), _sum("clicks"), _sum("impressions"),
+                 F.try_divide(F.sum("positions"), F.sum("placed")).alias("position"))
+            .join(queries, section).select(*section[:3], "depth", "urls", "queries", "clicks", "impressions", "position"))

@@ -57,3 +57,11 @@ def test_good_rows_pass_their_own_check(spark):
     assert sorted(map(tuple, good_facts(checked).collect())) == good
     assert sorted(map(repr, (tuple(r)[:-1] for r in failing_facts(checked).collect()))) == sorted(map(repr, bad))
     assert broken_rules(checked_facts(good_facts(checked))).count() == 0
+
+
+def test_forecasts_and_sections_are_made_from_one_reading_of_the_facts(spark, tmp_path):
+    path = str(tmp_path / "facts")
+    spark.createDataFrame([fact(d, d) for d in range(60)], FACTS).write.parquet(path)
+    facts = spark.read.schema(FACTS).parquet(path)
+    for report in (click_forecast(facts, START + dt.timedelta(50), 7), url_section_report(facts)):
+        assert report.count() and not any(path in file for file in report.inputFiles())
