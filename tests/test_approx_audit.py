@@ -19,3 +19,9 @@ def test_within_five_percent_of_exact(spark, folder):
             assert approx[key] == 0
         else:
             assert abs(approx[key] - n) <= 0.05 * n
+
+
+def test_sketches_are_made_after_rows_are_dealt_out_by_date(spark):
+    facts = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).search_facts
+    plan = approx_duplicate_audit(facts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate(") < plan.index("Exchange hashpartitioning")
