@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from searchlake.functions.ranking import KEYS
-from searchlake.functions.urls import normalize_url
+from searchlake.functions.urls import with_normalized_url
 from searchlake.schemas import FACT_COLUMNS
 
 LEAST_LAG_DAYS = 2
@@ -25,13 +25,15 @@ def checked_facts(facts: DataFrame) -> DataFrame:
         "impossible_count": (F.coalesce(column("clicks") < 0, F.lit(False)) | F.coalesce(column("impressions") < 0, F.lit(False))
                              | F.coalesce(column("clicks") > column("impressions"), F.lit(False))),
         "impossible_position": (position < 1) | F.isnan(position) | (position == float("inf")),
-        "raw_url": column("url") != normalize_url(column("url")),
+        "raw_url": column("url") != column("normal_url"),
         "too_early": F.date_diff(day, column("data_date")) < LEAST_LAG_DAYS,
     }
     content = [c for c in FACT_COLUMNS if c != "insert_time_japan"]
-    return (facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
-            .withColumn("kept", day.eqNullSafe(F.max(day).over(Window.partitionBy(*content))))
-            .withColumn("rules", F.array_compact(F.array(*[F.when(b, F.lit(rule)) for rule, b in broken.items()]))))
+    rows = (facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+            .withColumn("kept", day.eqNullSafe(F.max(day).over(Window.partitionBy(*content)))))
+    return (with_normalized_url(rows, "url", "normal_url")
+            .withColumn("rules", F.array_compact(F.array(*[F.when(b, F.lit(rule)) for rule, b in broken.items()])))
+            .drop("normal_url"))
 
 
 def broken_rules(checked: DataFrame) -> DataFrame:
