@@ -16,12 +16,11 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from searchlake.schemas import LANDED_PAGES
 
 DEFAULT_ROW_LIMIT = 25_000
-MOST_TASKS = 10_000
+MOST_TASKS = 1_000
 REPEATS = 3
 
 Fetch = Callable[[int, dt.date, int, int], str]
@@ -33,11 +32,6 @@ class DateRequest(NamedTuple):
     row_limit: int
 
 
-class Dates(InputPartition):
-    def __init__(self, requests: list[DateRequest]):
-        self.requests = requests
-
-
 def count_records(body: str) -> int:
     """The records of an answer; one that is no JSON object is an error."""
     answer = json.loads(body)
@@ -78,20 +72,6 @@ ANSWER = pa.schema([("fetch_id", pa.int64()), ("site_id", pa.int64()), ("data_da
                     ("fetched_at", pa.timestamp("us", "UTC"))])
 
 
-class PagedReader(DataSourceReader):
-    def __init__(self, fetch: Fetch, requests: list[DateRequest], wait: float):
-        self._fetch, self._requests, self._wait = fetch, requests, wait
-
-    def partitions(self) -> list[Dates]:
-        """A task for each date; with more than ``MOST_TASKS`` dates, several dates each."""
-        tasks = min(len(self._requests), MOST_TASKS)
-        return [Dates(self._requests[i::tasks]) for i in range(tasks)]
-
-    def read(self, partition: Dates) -> Iterator[pa.RecordBatch]:
-        for request in partition.requests:
-            yield from read_date(self._fetch, request, self._wait)
-
-
 def date_requests(dates: DataFrame, sites: DataFrame) -> DataFrame:
     """``dates`` (site_id, data_date) with the page size to ask for: the site's, or
     ``DEFAULT_ROW_LIMIT`` if the site is unknown or has none of at least 1."""
@@ -102,26 +82,19 @@ def date_requests(dates: DataFrame, sites: DataFrame) -> DataFrame:
 
 def source_pages(spark: SparkSession, requests: DataFrame, fetch: Fetch, wait: float = 1.0) -> DataFrame:
     """All answers for ``requests`` (site_id, data_date, row_limit) as rows of
-    ``landed_pages``. The driver knows the dates to read, but sees no page.
+    ``landed_pages``. Up to ``MOST_TASKS`` tasks read them, or one for each core if there are
+    more; each has a run of neighbouring dates, so that few tasks write to one date's partition.
 
     Every use of the result asks the source again: store it first, as ``land_pages`` does."""
-    wanted = [DateRequest(*r) for r in requests.select(*DateRequest._fields).collect()]
-
-    class PagedSource(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return "searchlake_pages"
-
-        def schema(self):
-            return LANDED_PAGES
+    wanted = requests.select(*DateRequest._fields)
+    tasks = max(1, min(wanted.count(), max(MOST_TASKS, spark.sparkContext.defaultParallelism)))
 
-        def reader(self, schema) -> PagedReader:
-            return PagedReader(fetch, wanted, wait)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request in batch.to_pylist():
+                yield from read_date(fetch, DateRequest(**request), wait)
 
-    if not wanted:
-        return spark.createDataFrame([], LANDED_PAGES)
-    spark.dataSource.register(PagedSource)
-    return spark.read.format(PagedSource.name()).load()
+    return wanted.repartitionByRange(tasks, "data_date", "site_id").mapInArrow(read, LANDED_PAGES)
 
 
 def land_pages(spark: SparkSession, requests: DataFrame, fetch: Fetch, table: str, wait: float = 1.0) -> None:

@@ -9,7 +9,7 @@ import pytest
 from searchlake.operators.paging import answers_received
 from searchlake.plans.ingest import fetch_and_ingest
 from searchlake.schemas import SITES
-from searchlake.sources import sinks
+from searchlake.sources import paged, sinks
 from searchlake.sources.landed import decode_landed_pages
 from searchlake.sources.paged import date_requests, land_pages, source_pages
 from searchlake.sources.workspace import Workspace
@@ -65,6 +65,17 @@ def test_failed_requests_are_repeated(spark, tmp_path):
         source_pages(spark, requests(spark), lambda *a: flaky(*a, 1000), wait=0).count()
 
 
+def test_few_tasks_write_to_a_date(spark, monkeypatch):
+    monkeypatch.setattr(paged, "MOST_TASKS", 4)
+    dates = spark.createDataFrame([(site, DAY + dt.timedelta(n), 3) for site in range(8) for n in range(5)],
+                                  "site_id long, data_date date, row_limit int")
+    ws = Workspace(spark, "few_files")
+    land_pages(spark, dates, fetch, ws.table("landed"))
+    landed = spark.table(ws.table("landed"))
+    assert landed.select("site_id", "data_date").distinct().count() == 40
+    assert len(landed.inputFiles()) <= 4 + 5
+
+
 def test_no_dates(spark):
     assert source_pages(spark, requests(spark).limit(0), fetch).count() == 0
 
