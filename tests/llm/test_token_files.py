@@ -55,6 +55,18 @@ def test_round_trip(spark, tmp_path, definition, encode, block_ids):
     assert all(c.n <= block_ids for c in chunks) and all(len(c.planes) == 4 for c in chunks)
 
 
+def test_reading_back_does_not_shuffle_whole_documents(spark, tmp_path, definition):
+    write_token_ids(documents(spark), definition, f"{tmp_path}/ids")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the tables were large
+    try:
+        plan = read_token_ids(spark, f"{tmp_path}/ids")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_no_documents(spark, tmp_path, definition):
     write_token_ids(spark.createDataFrame([], DOC_SCHEMA), definition, f"{tmp_path}/none")
     assert read_token_ids(spark, f"{tmp_path}/none").count() == 0
